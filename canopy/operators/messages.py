@@ -22,8 +22,17 @@ from canopy.functions.sqltext import QUERY_STATS, unwrap_sql
 from canopy.functions.text import preview, py_repr
 
 MESSAGE_KEY = ["conversation_id", "seq"]
-SM = F.col("system_message")
-UM = F.col("user_message")
+
+
+def sm() -> Column:
+    """The reply-message struct column."""
+    return F.col("system_message")
+
+
+def um() -> Column:
+    """The user-message struct column."""
+    return F.col("user_message")
+
 
 DATA_SUB_KINDS = ["query", "generated_sql", "matched_query", "big_query_job", "result"]
 NUMERIC_RESULT_TYPES = ["INTEGER", "INT64", "FLOAT", "FLOAT64", "NUMERIC"]
@@ -34,11 +43,13 @@ def one_per_message(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_KEY)
 
 
-def message_kind(um: Column = UM, sm: Column = SM) -> Column:
+def message_kind(user: Column | None = None, reply: Column | None = None) -> Column:
     """``user``, the first set kind of the reply, or ``unknown``."""
-    k = F.when(um.isNotNull(), F.lit("user"))
+    user = um() if user is None else user
+    reply = sm() if reply is None else reply
+    k = F.when(user.isNotNull(), F.lit("user"))
     for name in ["text", "data", "schema", "chart", "analysis", "error", "example_queries"]:
-        k = k.when(sm[name].isNotNull(), F.lit(name))
+        k = k.when(reply[name].isNotNull(), F.lit(name))
     return k.otherwise(F.lit("unknown"))
 
 
@@ -54,14 +65,16 @@ def chart_sub_kind(chart: Column) -> Column:
     return F.when(chart["query"].isNotNull(), F.lit("query")).when(chart["result"].isNotNull(), F.lit("result"))
 
 
-def message_sub_kind(um: Column = UM, sm: Column = SM) -> Column:
-    kind = message_kind(um, sm)
+def message_sub_kind(user: Column | None = None, reply: Column | None = None) -> Column:
+    user = um() if user is None else user
+    reply = sm() if reply is None else reply
+    kind = message_kind(user, reply)
     return (
-        F.when(kind == "text", sm["text"]["text_type"])
-        .when(kind == "data", data_sub_kind(sm["data"]))
-        .when(kind == "schema", sm["schema"]["kind"])
-        .when(kind == "analysis", sm["analysis"]["kind"])
-        .when(kind == "chart", chart_sub_kind(sm["chart"]))
+        F.when(kind == "text", reply["text"]["text_type"])
+        .when(kind == "data", data_sub_kind(reply["data"]))
+        .when(kind == "schema", reply["schema"]["kind"])
+        .when(kind == "analysis", reply["analysis"]["kind"])
+        .when(kind == "chart", chart_sub_kind(reply["chart"]))
     )
 
 
@@ -73,8 +86,8 @@ def classify_messages(log: DataFrame) -> DataFrame:
         "request_id",
         message_kind().alias("kind"),
         message_sub_kind().alias("sub_kind"),
-        F.when(UM.isNull(), F.coalesce(SM["group_id"], F.lit(0))).cast("int").alias("group_id"),
-        F.coalesce(UM.isNull() & (F.size(SM["citation"]["sources"]) > 0), F.lit(False)).alias("has_citation"),
+        F.when(um().isNull(), F.coalesce(sm()["group_id"], F.lit(0))).cast("int").alias("group_id"),
+        F.coalesce(um().isNull() & (F.size(sm()["citation"]["sources"]) > 0), F.lit(False)).alias("has_citation"),
     )
 
 
@@ -84,8 +97,8 @@ def _joined_parts(parts: Column, sep: str = " | ") -> Column:
 
 def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Text replies: type, part count and preview; follow-up questions give one row per part."""
-    t = SM["text"]
-    msgs = one_per_message(log.where(UM.isNull() & t.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    t = sm()["text"]
+    msgs = one_per_message(log.where(um().isNull() & t.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     parts = t["parts"]
     followup = t["text_type"] == "FOLLOWUP_QUESTIONS"
     rows = F.when(
@@ -105,8 +118,8 @@ def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
 
 def query_datasources(log: DataFrame) -> DataFrame:
     """Tables each data query read, one row per datasource; other sources are marked."""
-    q = SM["data"]["query"]
-    msgs = one_per_message(log.where(UM.isNull() & q.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    q = sm()["data"]["query"]
+    msgs = one_per_message(log.where(um().isNull() & q.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     out = msgs.select(*MESSAGE_KEY, q["question"].alias("question"), q["name"].alias("name"), F.posexplode(q["datasources"]))
     ref = F.col("col")["bigquery_table_reference"]
     return out.select(
@@ -121,9 +134,9 @@ def query_datasources(log: DataFrame) -> DataFrame:
 
 def sql_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Generated SQL, or the matched verified question and its SQL, per data message."""
-    d = SM["data"]
+    d = sm()["data"]
     has = d["generated_sql"].isNotNull() | d["matched_query"].isNotNull()
-    msgs = one_per_message(log.where(UM.isNull() & has).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(um().isNull() & has).select(*MESSAGE_KEY, "request_id", "system_message"))
     generated = d["generated_sql"].isNotNull()
     eq = d["matched_query"]["example_query"]
     sql = F.when(generated, d["generated_sql"]).otherwise(eq["sql_query"])
@@ -139,16 +152,16 @@ def sql_messages(log: DataFrame, limit: int = 140) -> DataFrame:
 
 def clean_sql_text(log: DataFrame) -> DataFrame:
     """Runnable SQL from logged SQL text: a Markdown fence or an ``Executing: `` prefix removed."""
-    d = SM["data"]
+    d = sm()["data"]
     raw = F.coalesce(d["generated_sql"], d["matched_query"]["example_query"]["sql_query"])
-    msgs = one_per_message(log.where(UM.isNull() & raw.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(um().isNull() & raw.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     return msgs.select(*MESSAGE_KEY, raw.alias("raw"), unwrap_sql(raw).alias("sql"))
 
 
 def job_messages(log: DataFrame) -> DataFrame:
     """Warehouse job id, location, project and destination of every job message."""
-    j = SM["data"]["big_query_job"]
-    msgs = one_per_message(log.where(UM.isNull() & j.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    j = sm()["data"]["big_query_job"]
+    msgs = one_per_message(log.where(um().isNull() & j.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     return msgs.select(
         *MESSAGE_KEY,
         "request_id",
@@ -165,8 +178,8 @@ def _field_list(fields: Column) -> Column:
 
 def result_summaries(log: DataFrame) -> DataFrame:
     """Name, row count and typed column list of every embedded result."""
-    r = SM["data"]["result"]
-    msgs = one_per_message(log.where(UM.isNull() & r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    r = sm()["data"]["result"]
+    msgs = one_per_message(log.where(um().isNull() & r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     fields = r["schema"]["fields"]
     return msgs.select(
         *MESSAGE_KEY,
@@ -198,8 +211,8 @@ def chart_fields(chart: Column, limit: int = 140) -> dict[str, Column]:
 
 def chart_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Chart requests with the result they draw, and chart results with mark, title and image size."""
-    c = SM["chart"]
-    msgs = one_per_message(log.where(UM.isNull() & c.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    c = sm()["chart"]
+    msgs = one_per_message(log.where(um().isNull() & c.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     f = chart_fields(c, limit)
     return msgs.select(*MESSAGE_KEY, *[v.alias(k) for k, v in f.items()])
 
@@ -214,8 +227,8 @@ def source_type(src: Column) -> Column:
 
 def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
     """Citation sources and byte-range anchors; a message without sources gives nothing."""
-    cit = SM["citation"]
-    msgs = one_per_message(log.where(UM.isNull() & (F.size(cit["sources"]) > 0)).select(*MESSAGE_KEY, "system_message"))
+    cit = sm()["citation"]
+    msgs = one_per_message(log.where(um().isNull() & (F.size(cit["sources"]) > 0)).select(*MESSAGE_KEY, "system_message"))
     none_s, none_i, none_a = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("array<string>")
     sources = F.transform(
         cit["sources"],
@@ -240,8 +253,8 @@ def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
 
 def error_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Preview of every in-stream error message."""
-    e = SM["error"]
-    msgs = one_per_message(log.where(UM.isNull() & e.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    e = sm()["error"]
+    msgs = one_per_message(log.where(um().isNull() & e.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     return msgs.select(*MESSAGE_KEY, "request_id", e["text"].alias("text"), preview(F.coalesce(e["text"], F.lit("")), limit).alias("preview"))
 
 
@@ -271,8 +284,8 @@ def result_cell_structs(result: Column) -> Column:
 
 def result_cells(log: DataFrame, with_request: bool = False) -> DataFrame:
     """Embedded result tables as cells looked up by column name, with numbers parsed."""
-    r = SM["data"]["result"]
-    msgs = one_per_message(log.where(UM.isNull() & r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    r = sm()["data"]["result"]
+    msgs = one_per_message(log.where(um().isNull() & r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     cells = msgs.select(*MESSAGE_KEY, "request_id", r["name"].alias("result_name"), F.inline(result_cell_structs(r)))
     num = F.when(F.col("type_").isin(NUMERIC_RESULT_TYPES), plain_decimal_value("value"))
     extra = ["request_id"] if with_request else []
@@ -283,8 +296,8 @@ def result_cells(log: DataFrame, with_request: bool = False) -> DataFrame:
 
 def query_timings(log: DataFrame) -> DataFrame:
     """Rows returned and seconds taken, read from 'Query returned N rows in S s.' thoughts."""
-    t = SM["text"]
-    msgs = one_per_message(log.where(UM.isNull() & (t["text_type"] == "THOUGHT")).select(*MESSAGE_KEY, "request_id", "system_message"))
+    t = sm()["text"]
+    msgs = one_per_message(log.where(um().isNull() & (t["text_type"] == "THOUGHT")).select(*MESSAGE_KEY, "request_id", "system_message"))
     parts = msgs.select(*MESSAGE_KEY, "request_id", F.posexplode(t["parts"]).alias("part_index", "part"))
     found = parts.where(F.col("part").rlike(QUERY_STATS))
     return found.select(
@@ -302,7 +315,7 @@ def turn_latency(log: DataFrame) -> DataFrame:
     A plain aggregate per request: partial aggregation happens before the shuffle, so
     a request with many messages does not concentrate rows in one task.
     """
-    msgs = one_per_message(log.select(*MESSAGE_KEY, "request_id", "ts", SM.isNotNull().alias("_reply")))
+    msgs = one_per_message(log.select(*MESSAGE_KEY, "request_id", "ts", sm().isNotNull().alias("_reply")))
     out = msgs.groupBy("request_id").agg(
         F.min("conversation_id").alias("conversation_id"),
         F.min("ts").alias("first_ts"),
@@ -324,16 +337,18 @@ def _py_list(items: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(items, py_repr), ", "), F.lit("]"))
 
 
-def transcript_lines(um: Column = UM, sm: Column = SM, limit: int = 140) -> Column:
+def transcript_lines(user: Column | None = None, reply: Column | None = None, limit: int = 140) -> Column:
     """The human-readable transcript of one message, as an array of lines.
 
     Questions print as ``QUESTION: <preview>``. Replies print as ``[grp G] KIND/SUB: …``
     with citations and anchors on indented lines below, the way the interactive
     client prints a streamed reply.
     """
-    prefix = F.format_string("[grp %d] ", F.coalesce(sm["group_id"], F.lit(0)))
-    kind = message_kind(um, sm)
-    t, d, c = sm["text"], sm["data"], sm["chart"]
+    user = um() if user is None else user
+    reply = sm() if reply is None else reply
+    prefix = F.format_string("[grp %d] ", F.coalesce(reply["group_id"], F.lit(0)))
+    kind = message_kind(user, reply)
+    t, d, c = reply["text"], reply["data"], reply["chart"]
     parts = F.coalesce(t["parts"], F.array().cast("array<string>"))
     n_parts = F.format_string("(%d part(s)):", F.size(parts))
     text_lines = F.when(
@@ -384,18 +399,18 @@ def transcript_lines(um: Column = UM, sm: Column = SM, limit: int = 140) -> Colu
         .otherwise(F.lit("CHART/None"))
     )
     body = (
-        F.when(kind == "user", F.array(F.concat(F.lit("QUESTION: "), preview(F.coalesce(um["text"], F.lit("")), limit))))
+        F.when(kind == "user", F.array(F.concat(F.lit("QUESTION: "), preview(F.coalesce(user["text"], F.lit("")), limit))))
         .when(kind == "text", text_lines)
         .when(kind == "data", F.array(F.concat(prefix, data_line)))
-        .when(kind == "schema", F.array(F.concat(prefix, F.lit("SCHEMA/"), F.coalesce(sm["schema"]["kind"], F.lit("None")))))
+        .when(kind == "schema", F.array(F.concat(prefix, F.lit("SCHEMA/"), F.coalesce(reply["schema"]["kind"], F.lit("None")))))
         .when(kind == "chart", F.array(F.concat(prefix, chart_line)))
-        .when(kind == "analysis", F.array(F.concat(prefix, F.lit("ANALYSIS/"), F.coalesce(sm["analysis"]["kind"], F.lit("None")))))
-        .when(kind == "error", F.array(F.concat(prefix, F.lit("ERROR: "), preview(F.coalesce(sm["error"]["text"], F.lit("")), limit))))
+        .when(kind == "analysis", F.array(F.concat(prefix, F.lit("ANALYSIS/"), F.coalesce(reply["analysis"]["kind"], F.lit("None")))))
+        .when(kind == "error", F.array(F.concat(prefix, F.lit("ERROR: "), preview(F.coalesce(reply["error"]["text"], F.lit("")), limit))))
         .when(kind == "example_queries", F.array(F.concat(prefix, F.lit("EXAMPLE_QUERIES"))))
         .otherwise(F.array(F.concat(prefix, F.lit("<unknown kind: None>"))))
     )
-    cit = sm["citation"]
-    has_sources = F.coalesce(um.isNull() & (F.size(cit["sources"]) > 0), F.lit(False))
+    cit = reply["citation"]
+    has_sources = F.coalesce(user.isNull() & (F.size(cit["sources"]) > 0), F.lit(False))
     src_lines = F.transform(
         F.coalesce(cit["sources"], F.array()),
         lambda s: F.concat(F.lit("    ↳ citation: id="), py_repr(s["id"]), F.lit(" source_type="), py_repr(source_type(s)),
@@ -422,22 +437,23 @@ def describe_messages(log: DataFrame, limit: int = 140) -> DataFrame:
 EVENT_TYPE = "struct<type:string,preview:string,job_id:string,location:string,name:string,rows:int>"
 
 
-def compact_event(sm: Column = SM, limit: int = 200) -> Column:
+def compact_event(reply: Column | None = None, limit: int = 200) -> Column:
     """The compact typed event of one reply message, as the web endpoint returns it."""
+    reply = sm() if reply is None else reply
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
-    kind = message_kind(F.lit(None), sm)
-    sub = data_sub_kind(sm["data"])
+    kind = message_kind(F.lit(None), reply)
+    sub = data_sub_kind(reply["data"])
     etype = (
-        F.when(kind == "text", F.concat(F.lit("text/"), F.coalesce(sm["text"]["text_type"], F.lit("None"))))
+        F.when(kind == "text", F.concat(F.lit("text/"), F.coalesce(reply["text"]["text_type"], F.lit("None"))))
         .when(kind == "data", F.concat(F.lit("data/"), F.coalesce(sub, F.lit("None"))))
         .when(kind.isin("chart", "error", "schema", "analysis", "example_queries"), kind)
     )
     prev = (
-        F.when(kind == "text", preview(_joined_parts(F.coalesce(sm["text"]["parts"], F.array().cast("array<string>"))), limit))
-        .when(kind == "error", preview(F.coalesce(sm["error"]["text"], F.lit("")), limit))
+        F.when(kind == "text", preview(_joined_parts(F.coalesce(reply["text"]["parts"], F.array().cast("array<string>"))), limit))
+        .when(kind == "error", preview(F.coalesce(reply["error"]["text"], F.lit("")), limit))
     )
-    job = sm["data"]["big_query_job"]
-    res = sm["data"]["result"]
+    job = reply["data"]["big_query_job"]
+    res = reply["data"]["result"]
     is_job = (kind == "data") & (sub == "big_query_job")
     is_res = (kind == "data") & (sub == "result")
     return F.struct(
@@ -456,7 +472,7 @@ def summarize_requests(log: DataFrame, limit: int = 200) -> DataFrame:
     The list is the result itself, so it is collected per request; the sort key is
     the message ``seq`` and is dropped after sorting.
     """
-    msgs = one_per_message(log.where(SM.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(sm().isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     ev = msgs.select("request_id", F.struct(F.col("seq"), compact_event(limit=limit).alias("e")).alias("_x"))
     out = ev.groupBy("request_id").agg(F.array_sort(F.collect_list("_x")).alias("_xs"))
     return out.select(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.sqltext import sql_string_literals
-from canopy.operators.messages import MESSAGE_KEY, SM, UM, one_per_message, result_cell_structs, source_type
+from canopy.operators.messages import MESSAGE_KEY, sm, um, one_per_message, result_cell_structs, source_type
 
 BLOCK_BITS = 16
 
@@ -70,7 +70,7 @@ def with_turns(msgs: DataFrame) -> DataFrame:
 
 
 def _messages(log: DataFrame, *cols: Column | str) -> DataFrame:
-    return one_per_message(log.select(*MESSAGE_KEY, "request_id", UM.isNotNull().alias("is_question"), *cols))
+    return one_per_message(log.select(*MESSAGE_KEY, "request_id", um().isNotNull().alias("is_question"), *cols))
 
 
 def number_turns(log: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def history_size(log: DataFrame) -> DataFrame:
 
 def distinct_jobs(log: DataFrame) -> DataFrame:
     """One row per warehouse job of a turn, although job messages repeat before a chart."""
-    job = SM["data"]["big_query_job"]
+    job = sm()["data"]["big_query_job"]
     t = with_turns(_messages(log, job.alias("_job")))
     jobs = t.where(F.col("_job").isNotNull() & F.col("_job")["job_id"].isNotNull())
     return jobs.groupBy("conversation_id", "turn", F.col("_job")["job_id"].alias("job_id")).agg(
@@ -101,14 +101,14 @@ def distinct_jobs(log: DataFrame) -> DataFrame:
 
 def chart_lineage(log: DataFrame) -> DataFrame:
     """Link each chart request to the latest earlier result of the same turn with the requested name."""
-    chart_name = SM["chart"]["query"]["data_result_name"]
-    result = SM["data"]["result"]
+    chart_name = sm()["chart"]["query"]["data_result_name"]
+    result = sm()["data"]["result"]
     t = with_turns(
         _messages(
             log,
-            F.when(UM.isNull() & SM["chart"]["query"].isNotNull(), F.lit(True)).otherwise(F.lit(False)).alias("_is_chart"),
+            F.when(um().isNull() & sm()["chart"]["query"].isNotNull(), F.lit(True)).otherwise(F.lit(False)).alias("_is_chart"),
             chart_name.alias("_chart_name"),
-            F.when(UM.isNull() & SM["text"].isNull() & result.isNotNull(), result["name"]).alias("_result_name"),
+            F.when(um().isNull() & sm()["text"].isNull() & result.isNotNull(), result["name"]).alias("_result_name"),
             F.coalesce(F.size(result["data"]), F.lit(0)).cast("int").alias("_result_rows"),
         )
     )
@@ -134,11 +134,11 @@ def chart_lineage(log: DataFrame) -> DataFrame:
 
 def cited_spans(log: DataFrame) -> DataFrame:
     """Each citation anchor with its sources and the exact answer text it covers, by UTF-8 byte range."""
-    cit = SM["citation"]
+    cit = sm()["citation"]
     msgs = one_per_message(
-        log.where(UM.isNull() & (F.size(cit["sources"]) > 0) & SM["text"].isNotNull()).select(*MESSAGE_KEY, "system_message")
+        log.where(um().isNull() & (F.size(cit["sources"]) > 0) & sm()["text"].isNotNull()).select(*MESSAGE_KEY, "system_message")
     )
-    answer = F.encode(F.array_join(SM["text"]["parts"], ""), "UTF-8")
+    answer = F.encode(F.array_join(sm()["text"]["parts"], ""), "UTF-8")
     rows = msgs.select(
         *MESSAGE_KEY,
         answer.alias("_answer"),
@@ -175,14 +175,14 @@ def history_carried(log: DataFrame) -> DataFrame:
     Literals and result cell values of a conversation meet in one stream ordered by
     turn; a literal takes the latest result turn strictly before its own.
     """
-    gen = SM["data"]["generated_sql"]
-    result = SM["data"]["result"]
+    gen = sm()["data"]["generated_sql"]
+    result = sm()["data"]["result"]
     t = with_turns(
         _messages(
             log,
-            F.when(UM.isNull(), gen).alias("_sql"),
-            F.when(UM.isNull(), result).alias("_result"),
-            UM["text"].alias("_question"),
+            F.when(um().isNull(), gen).alias("_sql"),
+            F.when(um().isNull(), result).alias("_result"),
+            um()["text"].alias("_question"),
         )
     )
     literals = t.where(F.col("_sql").isNotNull()).select(
@@ -249,12 +249,12 @@ def replay_history(log: DataFrame, modes: DataFrame, block_bits: int = BLOCK_BIT
 
 def compact_history(log: DataFrame, last_turns: int | None = 3) -> DataFrame:
     """Only user messages and final responses, optionally only those of the last N turns."""
-    t = SM["text"]
-    keep = UM.isNotNull() | (t["text_type"] == "FINAL_RESPONSE")
+    t = sm()["text"]
+    keep = um().isNotNull() | (t["text_type"] == "FINAL_RESPONSE")
     msgs = _messages(
         log,
         keep.alias("_keep"),
-        F.when(UM.isNotNull(), UM["text"]).otherwise(
+        F.when(um().isNotNull(), um()["text"]).otherwise(
             F.array_join(F.transform(t["parts"], lambda p: F.coalesce(p, F.lit(""))), " | ")
         ).alias("text"),
     )
@@ -273,9 +273,9 @@ def conversation_summary(log: DataFrame) -> DataFrame:
     msgs = _messages(
         log,
         "ts",
-        (UM.isNull() & SM["data"]["matched_query"].isNotNull()).alias("_matched"),
-        (UM.isNull() & SM["error"].isNotNull()).alias("_error"),
-        SM.isNotNull().alias("_reply"),
+        (um().isNull() & sm()["data"]["matched_query"].isNotNull()).alias("_matched"),
+        (um().isNull() & sm()["error"].isNotNull()).alias("_error"),
+        sm().isNotNull().alias("_reply"),
     )
     t = with_turns(msgs)
     out = t.groupBy("conversation_id").agg(
