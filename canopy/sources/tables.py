@@ -23,9 +23,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of Parquet files with its declared schema."""
+def stream_path(base: str, name: str) -> str:
+    """A glob naming table ``name`` whether it is one Parquet file or a folder of files.
+
+    A file stream source watches folders; the one-character class makes the path a
+    pattern, which matches a single file as well as a dataset folder.
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
+def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the files of table ``name`` under ``source`` (a folder or a glob) as a stream with its declared schema."""
     reader = spark.readStream.schema(table_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    return reader.parquet(source)
