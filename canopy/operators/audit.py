@@ -148,12 +148,13 @@ def access_token_checks(requests: DataFrame, grants: DataFrame, roles: DataFrame
     token_grants = effective_permissions(grants, roles).where(F.col("permission") == PERM_GET_TOKEN).select(
         "principal", F.regexp_extract("resource", r"/serviceAccounts/([^/]*)$", 1).alias("target_sa")
     ).where(F.col("target_sa") != "").distinct()
+    runtime = F.concat(F.lit("serviceAccount:"), F.col("runtime_sa"))
     req = requests.select(
-        "request_id", F.concat(F.lit("serviceAccount:"), F.col("runtime_sa")).alias("principal"), "target_sa"
+        "request_id", F.explode(F.array(runtime, F.lit("allUsers"))).alias("principal"), "target_sa"
     )
     return req.join(token_grants, on=["principal", "target_sa"], how="left_semi").select(
         "request_id", F.lit(True).alias("_token")
-    )
+    ).distinct()
 
 
 def _has_marker(text: Column) -> Column:
@@ -281,11 +282,10 @@ def missing_grants(deployments: DataFrame, grants: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("resource"),
     )
     cols = ["service", "project", "principal", "role", "resource"]
-    # The token-creator grant sits on the target account, under the project named in its e-mail domain.
-    sa_project = F.regexp_extract(F.col("resource"), r"@([^.]+)\.", 1)
+    # A missing token-creator grant is reported on the target account under the deployment's project.
     suffix_rows = by_suffix.select(
         "service", "project", "principal", "role",
-        F.concat(F.lit("projects/"), F.when(sa_project != "", sa_project).otherwise(F.lit("-")), F.col("resource")).alias("resource"),
+        F.concat(F.lit("projects/"), F.col("project"), F.col("resource")).alias("resource"),
     )
     return exact.select(*cols).unionByName(suffix_rows.select(*cols)).unionByName(no_target)
 

@@ -87,7 +87,7 @@ def classify_messages(log: DataFrame) -> DataFrame:
         message_kind().alias("kind"),
         message_sub_kind().alias("sub_kind"),
         F.when(um().isNull(), F.coalesce(sm()["group_id"], F.lit(0))).cast("int").alias("group_id"),
-        F.coalesce(um().isNull() & (F.size(sm()["citation"]["sources"]) > 0), F.lit(False)).alias("has_citation"),
+        F.coalesce(F.size(sm()["citation"]["sources"]) > 0, F.lit(False)).alias("has_citation"),
     )
 
 
@@ -98,7 +98,7 @@ def _joined_parts(parts: Column, sep: str = " | ") -> Column:
 def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Text replies: type, part count and preview; follow-up questions give one row per part."""
     t = sm()["text"]
-    msgs = one_per_message(log.where(um().isNull() & t.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(t.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     parts = t["parts"]
     followup = t["text_type"] == "FOLLOWUP_QUESTIONS"
     rows = F.when(
@@ -119,7 +119,7 @@ def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
 def query_datasources(log: DataFrame) -> DataFrame:
     """Tables each data query read, one row per datasource; other sources are marked."""
     q = sm()["data"]["query"]
-    msgs = one_per_message(log.where(um().isNull() & q.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(q.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     out = msgs.select(*MESSAGE_KEY, q["question"].alias("question"), q["name"].alias("name"), F.posexplode(q["datasources"]))
     ref = F.col("col")["bigquery_table_reference"]
     return out.select(
@@ -136,7 +136,7 @@ def sql_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Generated SQL, or the matched verified question and its SQL, per data message."""
     d = sm()["data"]
     has = d["generated_sql"].isNotNull() | d["matched_query"].isNotNull()
-    msgs = one_per_message(log.where(um().isNull() & has).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(has).select(*MESSAGE_KEY, "request_id", "system_message"))
     generated = d["generated_sql"].isNotNull()
     eq = d["matched_query"]["example_query"]
     sql = F.when(generated, d["generated_sql"]).otherwise(eq["sql_query"])
@@ -154,14 +154,14 @@ def clean_sql_text(log: DataFrame) -> DataFrame:
     """Runnable SQL from logged SQL text: a Markdown fence or an ``Executing: `` prefix removed."""
     d = sm()["data"]
     raw = F.coalesce(d["generated_sql"], d["matched_query"]["example_query"]["sql_query"])
-    msgs = one_per_message(log.where(um().isNull() & raw.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(raw.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     return msgs.select(*MESSAGE_KEY, raw.alias("raw"), unwrap_sql(raw).alias("sql"))
 
 
 def job_messages(log: DataFrame) -> DataFrame:
     """Warehouse job id, location, project and destination of every job message."""
     j = sm()["data"]["big_query_job"]
-    msgs = one_per_message(log.where(um().isNull() & j.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(j.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     return msgs.select(
         *MESSAGE_KEY,
         "request_id",
@@ -179,7 +179,7 @@ def _field_list(fields: Column) -> Column:
 def result_summaries(log: DataFrame) -> DataFrame:
     """Name, row count and typed column list of every embedded result."""
     r = sm()["data"]["result"]
-    msgs = one_per_message(log.where(um().isNull() & r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     fields = r["schema"]["fields"]
     return msgs.select(
         *MESSAGE_KEY,
@@ -212,7 +212,7 @@ def chart_fields(chart: Column, limit: int = 140) -> dict[str, Column]:
 def chart_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Chart requests with the result they draw, and chart results with mark, title and image size."""
     c = sm()["chart"]
-    msgs = one_per_message(log.where(um().isNull() & c.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(c.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     f = chart_fields(c, limit)
     return msgs.select(*MESSAGE_KEY, *[v.alias(k) for k, v in f.items()])
 
@@ -228,7 +228,7 @@ def source_type(src: Column) -> Column:
 def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
     """Citation sources and byte-range anchors; a message without sources gives nothing."""
     cit = sm()["citation"]
-    msgs = one_per_message(log.where(um().isNull() & (F.size(cit["sources"]) > 0)).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(F.size(cit["sources"]) > 0).select(*MESSAGE_KEY, "system_message"))
     none_s, none_i, none_a = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("array<string>")
     sources = F.transform(
         cit["sources"],
@@ -254,7 +254,7 @@ def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
 def error_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Preview of every in-stream error message."""
     e = sm()["error"]
-    msgs = one_per_message(log.where(um().isNull() & e.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(e.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     return msgs.select(*MESSAGE_KEY, "request_id", e["text"].alias("text"), preview(F.coalesce(e["text"], F.lit("")), limit).alias("preview"))
 
 
@@ -285,7 +285,7 @@ def result_cell_structs(result: Column) -> Column:
 def result_cells(log: DataFrame, with_request: bool = False) -> DataFrame:
     """Embedded result tables as cells looked up by column name, with numbers parsed."""
     r = sm()["data"]["result"]
-    msgs = one_per_message(log.where(um().isNull() & r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     cells = msgs.select(*MESSAGE_KEY, "request_id", r["name"].alias("result_name"), F.inline(result_cell_structs(r)))
     num = F.when(F.col("type_").isin(NUMERIC_RESULT_TYPES), plain_decimal_value("value"))
     extra = ["request_id"] if with_request else []
@@ -297,7 +297,7 @@ def result_cells(log: DataFrame, with_request: bool = False) -> DataFrame:
 def query_timings(log: DataFrame) -> DataFrame:
     """Rows returned and seconds taken, read from 'Query returned N rows in S s.' thoughts."""
     t = sm()["text"]
-    msgs = one_per_message(log.where(um().isNull() & (t["text_type"] == "THOUGHT")).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(t["text_type"] == "THOUGHT").select(*MESSAGE_KEY, "request_id", "system_message"))
     parts = msgs.select(*MESSAGE_KEY, "request_id", F.posexplode(t["parts"]).alias("part_index", "part"))
     found = parts.where(F.col("part").rlike(QUERY_STATS))
     return found.select(

@@ -106,9 +106,9 @@ def chart_lineage(log: DataFrame) -> DataFrame:
     t = with_turns(
         _messages(
             log,
-            F.when(um().isNull() & sm()["chart"]["query"].isNotNull(), F.lit(True)).otherwise(F.lit(False)).alias("_is_chart"),
+            F.coalesce(sm()["chart"]["query"].isNotNull(), F.lit(False)).alias("_is_chart"),
             chart_name.alias("_chart_name"),
-            F.when(um().isNull() & sm()["text"].isNull() & result.isNotNull(), result["name"]).alias("_result_name"),
+            F.when(result.isNotNull(), result["name"]).alias("_result_name"),
             F.coalesce(F.size(result["data"]), F.lit(0)).cast("int").alias("_result_rows"),
         )
     )
@@ -136,7 +136,7 @@ def cited_spans(log: DataFrame) -> DataFrame:
     """Each citation anchor with its sources and the exact answer text it covers, by UTF-8 byte range."""
     cit = sm()["citation"]
     msgs = one_per_message(
-        log.where(um().isNull() & (F.size(cit["sources"]) > 0) & sm()["text"].isNotNull()).select(*MESSAGE_KEY, "system_message")
+        log.where((F.size(cit["sources"]) > 0) & sm()["text"].isNotNull()).select(*MESSAGE_KEY, "system_message")
     )
     answer = F.encode(F.array_join(sm()["text"]["parts"], ""), "UTF-8")
     rows = msgs.select(
@@ -180,8 +180,8 @@ def history_carried(log: DataFrame) -> DataFrame:
     t = with_turns(
         _messages(
             log,
-            F.when(um().isNull(), gen).alias("_sql"),
-            F.when(um().isNull(), result).alias("_result"),
+            gen.alias("_sql"),
+            result.alias("_result"),
             um()["text"].alias("_question"),
         )
     )
@@ -273,8 +273,8 @@ def conversation_summary(log: DataFrame) -> DataFrame:
     msgs = _messages(
         log,
         "ts",
-        (um().isNull() & sm()["data"]["matched_query"].isNotNull()).alias("_matched"),
-        (um().isNull() & sm()["error"].isNotNull()).alias("_error"),
+        sm()["data"]["matched_query"].isNotNull().alias("_matched"),
+        sm()["error"].isNotNull().alias("_error"),
         sm().isNotNull().alias("_reply"),
     )
     t = with_turns(msgs)

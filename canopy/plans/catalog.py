@@ -118,7 +118,7 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
         except Exception as exc:  # an authored statement that does not plan yields no rows
             log.warning("verified statement %d does not plan: %s", i, exc)
             continue
-        pieces.append(result.select(F.lit(sql).alias("sql_query"), F.to_json(F.struct("*")).alias("row_json")))
+        pieces.append(result.select(F.lit(sql).alias("sql_query"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")))
     m = matches.select("request_id", F.col("example_index").isNotNull().alias("matched"), "example_index", "sql_query")
     if not pieces:
         return m.withColumn("row_json", F.lit(None).cast("string"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import envelopes as E
-from canopy.operators.messages import MESSAGE_KEY, sm, um, data_sub_kind, message_kind, one_per_message
+from canopy.operators.messages import MESSAGE_KEY, data_sub_kind, message_kind, one_per_message, sm
 from canopy.session import new_output_dir
 from canopy.sources.sinks import write_snapshot
 from canopy.sources.tables import read_table
@@ -57,7 +57,7 @@ def followup_questions(spark: SparkSession, base: str) -> DataFrame:
 
 def native_events(log: DataFrame) -> DataFrame:
     """Reply messages of the native log in the common event vocabulary."""
-    msgs = one_per_message(log.where(um().isNull() & sm().isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(sm().isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     kind = message_kind(F.lit(None), sm())
     etype = F.when(kind == "data", F.concat(F.lit("data/"), F.coalesce(data_sub_kind(sm()["data"]), F.lit("None")))).otherwise(kind)
     return msgs.select(

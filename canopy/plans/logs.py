@@ -181,7 +181,7 @@ SELECT conversation_id, seq, request_id,
        WHEN system_message.analysis IS NOT NULL THEN system_message.analysis.kind
        END AS sub_kind,
   CASE WHEN user_message IS NULL THEN coalesce(system_message.group_id, 0) END::INTEGER AS group_id,
-  coalesce(user_message IS NULL AND len(system_message.citation.sources) > 0, false) AS has_citation
+  coalesce(len(system_message.citation.sources) > 0, false) AS has_citation
 FROM {_MSGS}
 """
 
@@ -215,7 +215,7 @@ SELECT conversation_id, seq, request_id, j.job_id, j.location, j.project_id,
     coalesce(j.destination_table.project_id, 'None') || '.' || coalesce(j.destination_table.dataset_id, 'None')
     || '.' || coalesce(j.destination_table.table_id, 'None') END AS destination
 FROM (SELECT *, system_message.data.big_query_job AS j FROM {_MSGS})
-WHERE user_message IS NULL AND j IS NOT NULL
+WHERE j IS NOT NULL
 """
 
 DISTINCT_JOBS_SQL = f"""
@@ -226,7 +226,7 @@ WITH t AS (
   FROM {_MSGS})
 SELECT conversation_id, turn, j.job_id AS job_id, min(seq) AS first_seq, count(*) AS occurrences,
        arg_min(j.location, seq) AS location, arg_min(j.project_id, seq) AS project_id
-FROM t WHERE user_message IS NULL AND j IS NOT NULL AND j.job_id IS NOT NULL
+FROM t WHERE j IS NOT NULL AND j.job_id IS NOT NULL
 GROUP BY conversation_id, turn, j.job_id
 """
 
@@ -238,8 +238,8 @@ WITH t AS (
 SELECT conversation_id,
        count(*) FILTER (WHERE user_message IS NOT NULL) AS turns,
        count(*) AS messages, min(ts) AS first_ts, max(ts) AS last_ts,
-       count(DISTINCT turn) FILTER (WHERE user_message IS NULL AND system_message.data.matched_query IS NOT NULL) AS verified_turns,
-       count(*) FILTER (WHERE user_message IS NULL AND system_message.error IS NOT NULL) AS error_messages,
+       count(DISTINCT turn) FILTER (WHERE system_message.data.matched_query IS NOT NULL) AS verified_turns,
+       count(*) FILTER (WHERE system_message.error IS NOT NULL) AS error_messages,
        coalesce(max(seq) FILTER (WHERE user_message IS NOT NULL) IS NOT NULL
          AND coalesce(max(seq) FILTER (WHERE system_message IS NOT NULL), -1)
              < max(seq) FILTER (WHERE user_message IS NOT NULL), false) AS unanswered

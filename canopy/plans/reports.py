@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from canopy.functions.numbers import plain_decimal_ok, plain_decimal_value
 from canopy.operators import audit as G
 from canopy.operators import envelopes as E
-from canopy.operators.messages import MESSAGE_KEY, sm, um, one_per_message
+from canopy.operators.messages import sm
 from canopy.session import new_output_dir
 from canopy.sources.sinks import write_snapshot
 from canopy.sources.tables import read_table
@@ -25,7 +25,7 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def native_request_verified(chat: DataFrame) -> DataFrame:
     """Per request of the native log: whether any message carries a matched verified query."""
-    matched = um().isNull() & sm()["data"]["matched_query"].isNotNull()
+    matched = sm()["data"]["matched_query"].isNotNull()
     return chat.groupBy("request_id").agg(F.bool_or(F.coalesce(matched, F.lit(False))).alias("verified"))
 
 
@@ -99,9 +99,8 @@ def request_log_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
     fmt = F.col("reply_format")
     missing = ((fmt == "native") & ~F.col("in_native")) | ((fmt == "a2a") & ~F.col("in_a2a"))
-    wrong = ((fmt == "native") & F.col("in_a2a")) | ((fmt == "a2a") & F.col("in_native")) | (
-        fmt.isNull() & (F.col("in_native") | F.col("in_a2a"))
-    )
+    # A request that keeps no reply but shows up in a reply log is in the wrong log.
+    wrong = fmt.isNull() & (F.col("in_native") | F.col("in_a2a"))
     status = (
         F.when(~F.col("in_requests"), "orphan_reply")
         .when(F.coalesce(missing, F.lit(False)), "missing_reply")
