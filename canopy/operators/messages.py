@@ -39,7 +39,11 @@ NUMERIC_RESULT_TYPES = ["INTEGER", "INT64", "FLOAT", "FLOAT64", "NUMERIC"]
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """One row per ``(conversation_id, seq)``; the log's redelivered copies are identical."""
+    """One row per ``(conversation_id, seq)``; the log's redelivered copies are identical.
+
+    Callers project the fields they need (or their derived values) first, so the scan
+    reads only those nested fields and the deduplicating shuffle carries only them.
+    """
     return df.dropDuplicates(MESSAGE_KEY)
 
 
@@ -80,14 +84,15 @@ def message_sub_kind(user: Column | None = None, reply: Column | None = None) ->
 
 def classify_messages(log: DataFrame) -> DataFrame:
     """Kind, sub-kind, group and citation flag of every message."""
-    msgs = one_per_message(log.select(*MESSAGE_KEY, "request_id", "user_message", "system_message"))
-    return msgs.select(
-        *MESSAGE_KEY,
-        "request_id",
-        message_kind().alias("kind"),
-        message_sub_kind().alias("sub_kind"),
-        F.when(um().isNull(), F.coalesce(sm()["group_id"], F.lit(0))).cast("int").alias("group_id"),
-        F.coalesce(F.size(sm()["citation"]["sources"]) > 0, F.lit(False)).alias("has_citation"),
+    return one_per_message(
+        log.select(
+            *MESSAGE_KEY,
+            "request_id",
+            message_kind().alias("kind"),
+            message_sub_kind().alias("sub_kind"),
+            F.when(um().isNull(), F.coalesce(sm()["group_id"], F.lit(0))).cast("int").alias("group_id"),
+            F.coalesce(F.size(sm()["citation"]["sources"]) > 0, F.lit(False)).alias("has_citation"),
+        )
     )
 
 
@@ -98,7 +103,8 @@ def _joined_parts(parts: Column, sep: str = " | ") -> Column:
 def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Text replies: type, part count and preview; follow-up questions give one row per part."""
     t = sm()["text"]
-    msgs = one_per_message(log.where(t.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(t.isNotNull()).select(*MESSAGE_KEY, t.alias("_t")))
+    t = F.col("_t")
     parts = t["parts"]
     followup = t["text_type"] == "FOLLOWUP_QUESTIONS"
     rows = F.when(
@@ -119,7 +125,8 @@ def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
 def query_datasources(log: DataFrame) -> DataFrame:
     """Tables each data query read, one row per datasource; other sources are marked."""
     q = sm()["data"]["query"]
-    msgs = one_per_message(log.where(q.isNotNull()).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(q.isNotNull()).select(*MESSAGE_KEY, q.alias("_q")))
+    q = F.col("_q")
     out = msgs.select(*MESSAGE_KEY, q["question"].alias("question"), q["name"].alias("name"), F.posexplode(q["datasources"]))
     ref = F.col("col")["bigquery_table_reference"]
     return out.select(
@@ -136,39 +143,41 @@ def sql_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Generated SQL, or the matched verified question and its SQL, per data message."""
     d = sm()["data"]
     has = d["generated_sql"].isNotNull() | d["matched_query"].isNotNull()
-    msgs = one_per_message(log.where(has).select(*MESSAGE_KEY, "request_id", "system_message"))
     generated = d["generated_sql"].isNotNull()
     eq = d["matched_query"]["example_query"]
     sql = F.when(generated, d["generated_sql"]).otherwise(eq["sql_query"])
-    return msgs.select(
-        *MESSAGE_KEY,
-        "request_id",
-        F.when(generated, "generated").otherwise("matched").alias("sql_kind"),
-        F.when(~generated, eq["natural_language_question"]).alias("question"),
-        sql.alias("sql"),
-        preview(F.coalesce(sql, F.lit("")), limit).alias("sql_preview"),
+    msgs = one_per_message(
+        log.where(has).select(
+            *MESSAGE_KEY,
+            "request_id",
+            F.when(generated, "generated").otherwise("matched").alias("sql_kind"),
+            F.when(~generated, eq["natural_language_question"]).alias("question"),
+            sql.alias("sql"),
+        )
     )
+    return msgs.withColumn("sql_preview", preview(F.coalesce(F.col("sql"), F.lit("")), limit))
 
 
 def clean_sql_text(log: DataFrame) -> DataFrame:
     """Runnable SQL from logged SQL text: a Markdown fence or an ``Executing: `` prefix removed."""
     d = sm()["data"]
     raw = F.coalesce(d["generated_sql"], d["matched_query"]["example_query"]["sql_query"])
-    msgs = one_per_message(log.where(raw.isNotNull()).select(*MESSAGE_KEY, "system_message"))
-    return msgs.select(*MESSAGE_KEY, raw.alias("raw"), unwrap_sql(raw).alias("sql"))
+    msgs = one_per_message(log.where(raw.isNotNull()).select(*MESSAGE_KEY, raw.alias("raw")))
+    return msgs.select(*MESSAGE_KEY, "raw", unwrap_sql("raw").alias("sql"))
 
 
 def job_messages(log: DataFrame) -> DataFrame:
     """Warehouse job id, location, project and destination of every job message."""
     j = sm()["data"]["big_query_job"]
-    msgs = one_per_message(log.where(j.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
-    return msgs.select(
-        *MESSAGE_KEY,
-        "request_id",
-        j["job_id"].alias("job_id"),
-        j["location"].alias("location"),
-        j["project_id"].alias("project_id"),
-        dotted_ref(j["destination_table"]).alias("destination"),
+    return one_per_message(
+        log.where(j.isNotNull()).select(
+            *MESSAGE_KEY,
+            "request_id",
+            j["job_id"].alias("job_id"),
+            j["location"].alias("location"),
+            j["project_id"].alias("project_id"),
+            dotted_ref(j["destination_table"]).alias("destination"),
+        )
     )
 
 
@@ -179,15 +188,16 @@ def _field_list(fields: Column) -> Column:
 def result_summaries(log: DataFrame) -> DataFrame:
     """Name, row count and typed column list of every embedded result."""
     r = sm()["data"]["result"]
-    msgs = one_per_message(log.where(r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
     fields = r["schema"]["fields"]
-    return msgs.select(
-        *MESSAGE_KEY,
-        "request_id",
-        r["name"].alias("name"),
-        F.coalesce(F.size(r["data"]), F.lit(0)).cast("int").alias("n_rows"),
-        F.coalesce(F.size(fields), F.lit(0)).cast("int").alias("n_fields"),
-        F.coalesce(_field_list(fields), F.array().cast("array<string>")).alias("fields"),
+    return one_per_message(
+        log.where(r.isNotNull()).select(
+            *MESSAGE_KEY,
+            "request_id",
+            r["name"].alias("name"),
+            F.coalesce(F.size(r["data"]), F.lit(0)).cast("int").alias("n_rows"),
+            F.coalesce(F.size(fields), F.lit(0)).cast("int").alias("n_fields"),
+            F.coalesce(_field_list(fields), F.array().cast("array<string>")).alias("fields"),
+        )
     )
 
 
@@ -212,9 +222,8 @@ def chart_fields(chart: Column, limit: int = 140) -> dict[str, Column]:
 def chart_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Chart requests with the result they draw, and chart results with mark, title and image size."""
     c = sm()["chart"]
-    msgs = one_per_message(log.where(c.isNotNull()).select(*MESSAGE_KEY, "system_message"))
     f = chart_fields(c, limit)
-    return msgs.select(*MESSAGE_KEY, *[v.alias(k) for k, v in f.items()])
+    return one_per_message(log.where(c.isNotNull()).select(*MESSAGE_KEY, *[v.alias(k) for k, v in f.items()]))
 
 
 def source_type(src: Column) -> Column:
@@ -228,7 +237,8 @@ def source_type(src: Column) -> Column:
 def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
     """Citation sources and byte-range anchors; a message without sources gives nothing."""
     cit = sm()["citation"]
-    msgs = one_per_message(log.where(F.size(cit["sources"]) > 0).select(*MESSAGE_KEY, "system_message"))
+    msgs = one_per_message(log.where(F.size(cit["sources"]) > 0).select(*MESSAGE_KEY, cit.alias("_cit")))
+    cit = F.col("_cit")
     none_s, none_i, none_a = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("array<string>")
     sources = F.transform(
         cit["sources"],
@@ -239,7 +249,7 @@ def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
         ),
     )
     anchors = F.transform(
-        F.coalesce(cit["anchors"], F.array().cast(msgs.schema["system_message"].dataType["citation"].dataType["anchors"].dataType)),
+        F.coalesce(cit["anchors"], F.array().cast(msgs.schema["_cit"].dataType["anchors"].dataType)),
         lambda a, i: F.struct(
             F.lit("anchor").alias("record"), i.alias("position"), none_s.alias("source_id"),
             none_s.alias("source_type"), none_s.alias("title"),
@@ -254,8 +264,8 @@ def message_citations(log: DataFrame, limit: int = 140) -> DataFrame:
 def error_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Preview of every in-stream error message."""
     e = sm()["error"]
-    msgs = one_per_message(log.where(e.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
-    return msgs.select(*MESSAGE_KEY, "request_id", e["text"].alias("text"), preview(F.coalesce(e["text"], F.lit("")), limit).alias("preview"))
+    msgs = one_per_message(log.where(e.isNotNull()).select(*MESSAGE_KEY, "request_id", e["text"].alias("text")))
+    return msgs.withColumn("preview", preview(F.coalesce(F.col("text"), F.lit("")), limit))
 
 
 def result_cell_structs(result: Column) -> Column:
@@ -285,7 +295,8 @@ def result_cell_structs(result: Column) -> Column:
 def result_cells(log: DataFrame, with_request: bool = False) -> DataFrame:
     """Embedded result tables as cells looked up by column name, with numbers parsed."""
     r = sm()["data"]["result"]
-    msgs = one_per_message(log.where(r.isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
+    msgs = one_per_message(log.where(r.isNotNull()).select(*MESSAGE_KEY, "request_id", r.alias("_r")))
+    r = F.col("_r")
     cells = msgs.select(*MESSAGE_KEY, "request_id", r["name"].alias("result_name"), F.inline(result_cell_structs(r)))
     num = F.when(F.col("type_").isin(NUMERIC_RESULT_TYPES), plain_decimal_value("value"))
     extra = ["request_id"] if with_request else []
@@ -297,8 +308,8 @@ def result_cells(log: DataFrame, with_request: bool = False) -> DataFrame:
 def query_timings(log: DataFrame) -> DataFrame:
     """Rows returned and seconds taken, read from 'Query returned N rows in S s.' thoughts."""
     t = sm()["text"]
-    msgs = one_per_message(log.where(t["text_type"] == "THOUGHT").select(*MESSAGE_KEY, "request_id", "system_message"))
-    parts = msgs.select(*MESSAGE_KEY, "request_id", F.posexplode(t["parts"]).alias("part_index", "part"))
+    msgs = one_per_message(log.where(t["text_type"] == "THOUGHT").select(*MESSAGE_KEY, "request_id", t["parts"].alias("_parts")))
+    parts = msgs.select(*MESSAGE_KEY, "request_id", F.posexplode("_parts").alias("part_index", "part"))
     found = parts.where(F.col("part").rlike(QUERY_STATS))
     return found.select(
         *MESSAGE_KEY,
@@ -428,8 +439,8 @@ def transcript_lines(user: Column | None = None, reply: Column | None = None, li
 
 def describe_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     """Every message rendered as transcript lines, one row per line (``line_no`` from 0 per message)."""
-    msgs = one_per_message(log.select(*MESSAGE_KEY, "request_id", "user_message", "system_message"))
-    return msgs.select(*MESSAGE_KEY, "request_id", F.posexplode(transcript_lines(limit=limit)).alias("line_no", "line")).select(
+    msgs = one_per_message(log.select(*MESSAGE_KEY, "request_id", transcript_lines(limit=limit).alias("_lines")))
+    return msgs.select(*MESSAGE_KEY, "request_id", F.posexplode("_lines").alias("line_no", "line")).select(
         *MESSAGE_KEY, "request_id", F.col("line_no").cast("int"), "line"
     )
 
@@ -472,8 +483,10 @@ def summarize_requests(log: DataFrame, limit: int = 200) -> DataFrame:
     The list is the result itself, so it is collected per request; the sort key is
     the message ``seq`` and is dropped after sorting.
     """
-    msgs = one_per_message(log.where(sm().isNotNull()).select(*MESSAGE_KEY, "request_id", "system_message"))
-    ev = msgs.select("request_id", F.struct(F.col("seq"), compact_event(limit=limit).alias("e")).alias("_x"))
+    msgs = one_per_message(
+        log.where(sm().isNotNull()).select(*MESSAGE_KEY, "request_id", compact_event(limit=limit).alias("_e"))
+    )
+    ev = msgs.select("request_id", F.struct(F.col("seq"), F.col("_e").alias("e")).alias("_x"))
     out = ev.groupBy("request_id").agg(F.array_sort(F.collect_list("_x")).alias("_xs"))
     return out.select(
         "request_id",

@@ -10,8 +10,8 @@ conversation is thus spread over many tasks.
 
 Links inside a turn (a chart to its result, a SQL literal to an earlier result) are
 as-of lookups: both sides are put in one ordered stream per key and the latest
-earlier match is carried forward with ``last(..., ignorenulls)``, so no pairs are
-formed between the two sides.
+earlier match is carried forward (``asof_last``), so no pairs are formed between the
+two sides and a hot key is split into blocks like the running counts.
 """
 
 from __future__ import annotations
@@ -59,6 +59,43 @@ def running_counts(
     return out.drop(*drop)
 
 
+def asof_last(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: str,
+    is_source: str,
+    value: str,
+    out: str,
+    tiebreak: str | None = None,
+    block_bits: int = BLOCK_BITS,
+) -> DataFrame:
+    """For every row, ``value`` of the latest source row strictly before it within its partition.
+
+    Rows are ordered by ``order`` (an integer) and then ``tiebreak``. Like
+    ``running_counts``, the ordered stream of each partition is cut into blocks of
+    ``order`` values: a bounded window finds the latest earlier source inside the
+    block, and the latest source of all earlier blocks comes from a per-block table
+    whose size is the number of blocks. Partition keys may be null; null keys form
+    their own partition.
+    """
+    part = list(partition)
+    keys = [order] + ([tiebreak] if tiebreak else [])
+    base = df.withColumn("_blk", F.shiftright(F.col(order), block_bits))
+    src_val = F.when(F.col(is_source), F.col(value))
+    w_in = Window.partitionBy(*part, "_blk").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = base.withColumn("_in", F.last(src_val, ignorenulls=True).over(w_in))
+    per_block = base.groupBy(*part, "_blk").agg(
+        F.max_by(src_val, F.when(F.col(is_source), F.struct(*keys))).alias("_bl")
+    )
+    w_b = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*part, "_blk", F.last("_bl", ignorenulls=True).over(w_b).alias("_carry")).alias("_c")
+    l = local.alias("_l")
+    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_c.{c}")) for c in [*part, "_blk"]]
+    joined = l.join(carry, on=cond, how="inner")
+    cols = [F.col(f"_l.{c}") for c in df.columns]
+    return joined.select(*cols, F.coalesce(F.col("_l._in"), F.col("_c._carry")).alias(out))
+
+
 def with_turns(msgs: DataFrame) -> DataFrame:
     """Add ``turn`` (user messages at or before this one) and ``position`` (messages at or before it).
 
@@ -118,9 +155,10 @@ def chart_lineage(log: DataFrame) -> DataFrame:
     results = t.where(F.col("_result_name").isNotNull() & ~F.col("_is_chart")).select(
         "conversation_id", "turn", F.col("_result_name").alias("name"), "seq", F.lit(False).alias("_c"), F.col("_result_rows").alias("_rows")
     )
-    w = Window.partitionBy("conversation_id", "turn", "name").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.last(F.when(~F.col("_c"), F.struct(F.col("seq").alias("s"), F.col("_rows").alias("r"))), ignorenulls=True).over(w)
-    linked = charts.unionByName(results).withColumn("_prior", prior).where("_c")
+    stream = charts.unionByName(results).select(
+        "*", (~F.col("_c")).alias("_src"), F.struct(F.col("seq").alias("s"), F.col("_rows").alias("r")).alias("_v")
+    )
+    linked = asof_last(stream, ["conversation_id", "turn", "name"], "seq", "_src", "_v", "_prior").where("_c")
     matched = F.col("name").isNotNull()
     return linked.select(
         "conversation_id",
@@ -135,15 +173,14 @@ def chart_lineage(log: DataFrame) -> DataFrame:
 def cited_spans(log: DataFrame) -> DataFrame:
     """Each citation anchor with its sources and the exact answer text it covers, by UTF-8 byte range."""
     cit = sm()["citation"]
+    answer = F.encode(F.array_join(sm()["text"]["parts"], ""), "UTF-8")
     msgs = one_per_message(
-        log.where((F.size(cit["sources"]) > 0) & sm()["text"].isNotNull()).select(*MESSAGE_KEY, "system_message")
+        log.where((F.size(cit["sources"]) > 0) & sm()["text"].isNotNull()).select(
+            *MESSAGE_KEY, answer.alias("_answer"), cit["sources"].alias("_sources"), cit["anchors"].alias("_anchors")
+        )
     )
-    answer = F.encode(F.array_join(sm()["text"]["parts"], ""), "UTF-8")
     rows = msgs.select(
-        *MESSAGE_KEY,
-        answer.alias("_answer"),
-        cit["sources"].alias("_sources"),
-        F.posexplode(cit["anchors"]).alias("anchor_index", "_a"),
+        *MESSAGE_KEY, "_answer", "_sources", F.posexplode("_anchors").alias("anchor_index", "_a"),
     )
     rows = rows.select(
         *MESSAGE_KEY, "_answer", "_sources", "anchor_index",
@@ -202,8 +239,11 @@ def history_carried(log: DataFrame) -> DataFrame:
             F.lit(None).cast("int").alias("literal_index"), F.lit(1).alias("_k")
         )
     )
-    w = Window.partitionBy("conversation_id", "literal").orderBy("turn", "_k").rowsBetween(Window.unboundedPreceding, -1)
-    linked = stream.withColumn("from_turn", F.max(F.when(F.col("_k") == 1, F.col("turn"))).over(w)).where(F.col("_k") == 0)
+    # Results of a turn sort after the literals of the same turn, so only earlier turns are seen.
+    stream = stream.withColumn("_src", F.col("_k") == 1).withColumn("_t", F.col("turn"))
+    linked = asof_last(stream, ["conversation_id", "literal"], "turn", "_src", "_t", "from_turn", tiebreak="_k").where(
+        F.col("_k") == 0
+    )
     out = linked.join(questions, on=["conversation_id", "turn"], how="left")
     in_q = F.coalesce(F.col("_q").contains(F.col("literal")), F.lit(False))
     return out.select(

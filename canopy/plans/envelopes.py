@@ -51,8 +51,7 @@ def markdown_result_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def followup_questions(spark: SparkSession, base: str) -> DataFrame:
     """Suggested follow-up questions from both reply formats."""
-    parts = E.explode_envelopes(_decoded(spark, base))
-    return E.followup_questions(parts, read_table(spark, base, "chat_messages"))
+    return E.followup_questions(_decoded(spark, base), read_table(spark, base, "chat_messages"))
 
 
 def native_events(log: DataFrame) -> DataFrame:
@@ -68,5 +67,4 @@ def native_events(log: DataFrame) -> DataFrame:
 
 def unify_events(spark: SparkSession, base: str) -> DataFrame:
     """Both reply formats in one event table."""
-    parts = E.explode_envelopes(_decoded(spark, base))
-    return native_events(read_table(spark, base, "chat_messages")).unionByName(E.a2a_events(parts))
+    return native_events(read_table(spark, base, "chat_messages")).unionByName(E.a2a_events(_decoded(spark, base)))
