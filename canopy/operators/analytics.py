@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.numbers import EXACT_DECIMAL, plain_decimal_exact, plain_decimal_ok, plain_decimal_value
+from canopy.session import ensure_checkpoint_dir
 
 PLACEHOLDER = "Tree(s) ::"
 
@@ -155,6 +156,29 @@ def semi_join_top(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(top.select(key)), on=key, how="left_semi").select(*df.columns)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an aggregate that later steps read twice, so the table under it is scanned once.
+
+    The per-pair statistics of a drill-down feed both the ranking of the parent key
+    and the breakdown of the winner. Left lazy, the optimizer pushes the ranking's
+    filters into its own scan and the table is read twice; a reliable checkpoint in
+    the session's checkpoint folder runs the scan once and cuts the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_top(stats: DataFrame, top: DataFrame, key: str) -> DataFrame:
+    """Keep aggregated rows whose ``key`` is among a bounded top-k result.
+
+    An inner join with the top-k keys (distinct by construction) rather than a
+    semi-join: Catalyst pushes a semi-join on a grouping key below the aggregate, which
+    would turn the one-scan plan (aggregate once, reuse the exchange for both the
+    ranking and the breakdown) into two scans of the table.
+    """
+    return stats.join(F.broadcast(top.select(key)), on=key, how="inner").select(*stats.columns)
+
+
 def drill_down(
     df: DataFrame,
     key: str,
@@ -165,14 +189,15 @@ def drill_down(
 ) -> DataFrame:
     """Counts per ``(key, child)`` among rows whose key is one of the top ``k`` named values.
 
-    One scan: rows are aggregated per pair first, the ranking is taken from the pair
-    counts, and the pair counts are then semi-joined with the bounded top-k result.
+    One scan: rows are aggregated per pair first and the aggregate is materialised;
+    the ranking is taken from the pair counts, which are then joined with the bounded
+    top-k result.
     """
-    pairs = count_by(df, [key, child], name)
+    pairs = materialize(count_by(df, [key, child], name))
     named = pairs.where(F.col(key).isNotNull() & ~F.col(key).isin(list(exclude)))
     per_key = named.groupBy(key).agg(F.sum(name).alias(name))
     top = top_values_from_counts(per_key, key, k, name)
-    return semi_join_top(pairs, top, key)
+    return join_top(pairs, top, key)
 
 
 def pair_stats(df: DataFrame, key: str, child: str, value: str) -> DataFrame:
@@ -320,6 +345,8 @@ __all__ = [
     "filter_in",
     "exclude_placeholders",
     "semi_join_top",
+    "join_top",
+    "materialize",
     "drill_down",
     "pair_stats",
     "top_named_value",

@@ -126,21 +126,22 @@ def top_caretaker_per_species(spark: SparkSession, base: str, k: int = 1) -> Dat
 
 def dbh_detail_with_totals(spark: SparkSession, base: str) -> DataFrame:
     """Caretaker breakdown of the top named species plus its overall row, from one scan."""
-    stats = A.pair_stats(_trees(spark, base), "species", "care_taker", "dbh")
+    stats = A.materialize(A.pair_stats(_trees(spark, base), "species", "care_taker", "dbh"))
     top = A.top_named_value(stats, "species")
-    chosen = A.semi_join_top(stats, top, "species")
+    chosen = A.join_top(stats, top, "species")
     return A.detail_with_totals(chosen, "care_taker")
 
 
 def drilldown_top_species_caretakers(spark: SparkSession, base: str) -> DataFrame:
     """The three-turn drill-down: top named species, its caretakers, their share and mean diameter.
 
-    One scan of the table builds per-(species, caretaker) statistics; the top species
-    is chosen from them and the breakdown is read from the same statistics.
+    One scan of the table builds per-(species, caretaker) statistics, which are
+    materialised; the top species is chosen from them and the breakdown is read from
+    the same statistics.
     """
-    stats = A.pair_stats(_trees(spark, base), "species", "care_taker", "dbh")
+    stats = A.materialize(A.pair_stats(_trees(spark, base), "species", "care_taker", "dbh"))
     top = A.top_named_value(stats, "species")
-    chosen = A.share_of_total(A.semi_join_top(stats, top, "species"), "species")
+    chosen = A.share_of_total(A.join_top(stats, top, "species"), "species")
     return chosen.select(
         "species",
         "care_taker",
