@@ -85,17 +85,28 @@ def _check(plane: str, principal: Column, permission: Column | str, resources: C
     )
 
 
+def _resource_key(permission: Column, resource: Column) -> Column:
+    """The resource as checks name it: token permissions key on the target account alone."""
+    return F.when(
+        (permission == PERM_GET_TOKEN) & resource.contains("/serviceAccounts/"),
+        F.concat(F.lit("serviceAccounts/"), F.substring_index(resource, "/serviceAccounts/", -1)),
+    ).otherwise(resource)
+
+
 def access_decisions(requests: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
     """Agent access, data access and (when impersonating) token access of each request's principal.
 
-    Every required permission becomes one check row per candidate principal (the
-    principal and ``allUsers``) and candidate resource (the resource and its
-    ancestors); one equi-join against the effective permissions answers them all.
+    One pass over the requests: every required permission becomes one check row per
+    candidate principal (the principal and ``allUsers``) and candidate resource (the
+    resource and its ancestors; for the token check, the target account); a single
+    equi-join against the effective permissions answers them all, and the answers are
+    folded back per request after one shuffle on ``request_id``.
     """
     ep = effective_principal(requests).where(F.col("principal").isNotNull())
     project = F.concat(F.lit("projects/"), F.col("billing_project"))
     table = table_resource(F.col("table_ref"))
     p = F.col("principal")
+    impersonating = F.col("mode") == "impersonate"
     agent_perm = F.when(F.col("context_mode") == "inline", F.lit(PERM_INLINE_CHAT)).otherwise(F.lit(PERM_AGENT_CHAT))
     proj_res = F.array(project)
     checks = F.array(
@@ -104,59 +115,62 @@ def access_decisions(requests: DataFrame, grants: DataFrame, roles: DataFrame) -
         _check("data", p, PERM_JOBS_CREATE, proj_res),
         F.when(table.isNotNull(), _check("data", p, PERM_TABLES_GET, resource_ancestors(table))),
         F.when(table.isNotNull(), _check("data", p, PERM_TABLES_GET_DATA, resource_ancestors(table))),
+        F.when(
+            impersonating,
+            _check(
+                "token",
+                F.concat(F.lit("serviceAccount:"), F.col("runtime_sa")),
+                PERM_GET_TOKEN,
+                F.array(F.concat(F.lit("serviceAccounts/"), F.col("target_sa"))),
+            ),
+        ),
     )
     req = ep.select(
         "request_id",
         "principal",
-        "mode",
-        "runtime_sa",
-        "target_sa",
-        F.filter(checks, lambda c: c.isNotNull()).alias("_checks"),
+        impersonating.alias("_imp"),
         table.isNotNull().alias("_table_ok"),
         F.when(F.col("context_mode") == "conversation", 2).otherwise(1).alias("_need_agent"),
+        F.posexplode(F.filter(checks, lambda c: c.isNotNull())).alias("_ci", "_c"),
     )
     exploded = req.select(
-        "request_id", F.posexplode("_checks").alias("_ci", "_c")
-    ).select(
-        "request_id", "_ci", F.col("_c")["plane"].alias("plane"), F.col("_c")["permission"].alias("permission"),
-        F.explode(F.array(F.col("_c")["principal"], F.lit("allUsers"))).alias("principal"),
-        F.explode(F.col("_c")["resources"]).alias("resource"),
+        "request_id", "principal", "_imp", "_table_ok", "_need_agent", "_ci",
+        F.col("_c")["plane"].alias("plane"),
+        F.col("_c")["permission"].alias("permission"),
+        F.explode(F.array(F.col("_c")["principal"], F.lit("allUsers"))).alias("_who"),
+        F.explode(F.col("_c")["resources"]).alias("_res"),
     )
-    perms = effective_permissions(grants, roles).withColumn("_held", F.lit(True))
-    held = exploded.join(perms, on=["principal", "permission", "resource"], how="inner")
-    per_check = held.select("request_id", "_ci", "plane").distinct()
-    counts = per_check.groupBy("request_id").agg(
-        F.count_if(F.col("plane") == "agent").alias("_agent_held"),
-        F.count_if(F.col("plane") == "data").alias("_data_held"),
+    perms = effective_permissions(grants, roles).select(
+        F.col("principal").alias("_who"), "permission", _resource_key(F.col("permission"), F.col("resource")).alias("_res")
+    ).distinct().withColumn("_held", F.lit(True))
+    answered = exploded.join(perms, on=["_who", "permission", "_res"], how="left").repartition("request_id")
+    per_check = answered.groupBy("request_id", "_ci").agg(
+        F.first("principal").alias("principal"),
+        F.first("_imp").alias("_imp"),
+        F.first("_table_ok").alias("_table_ok"),
+        F.first("_need_agent").alias("_need_agent"),
+        F.first("plane").alias("plane"),
+        F.bool_or(F.coalesce(F.col("_held"), F.lit(False))).alias("_ok"),
     )
-
-    token = access_token_checks(req.where(F.col("mode") == "impersonate"), grants, roles)
-
-    out = req.join(counts, on="request_id", how="left").join(token, on="request_id", how="left")
-    agent_ok = F.coalesce(F.col("_agent_held"), F.lit(0)) == F.col("_need_agent")
-    data_ok = F.col("_table_ok") & (F.coalesce(F.col("_data_held"), F.lit(0)) == 3)
-    token_ok = F.when(F.col("mode") == "impersonate", F.coalesce(F.col("_token"), F.lit(False)))
+    per_req = per_check.groupBy("request_id").agg(
+        F.first("principal").alias("principal"),
+        F.first("_imp").alias("_imp"),
+        F.first("_table_ok").alias("_table_ok"),
+        F.first("_need_agent").alias("_need_agent"),
+        F.count_if((F.col("plane") == "agent") & F.col("_ok")).alias("_agent_held"),
+        F.count_if((F.col("plane") == "data") & F.col("_ok")).alias("_data_held"),
+        F.bool_or((F.col("plane") == "token") & F.col("_ok")).alias("_token_held"),
+    )
+    agent_ok = F.col("_agent_held") == F.col("_need_agent")
+    data_ok = F.col("_table_ok") & (F.col("_data_held") == 3)
+    token_ok = F.when(F.col("_imp"), F.col("_token_held"))
     allowed = agent_ok & data_ok & F.coalesce(token_ok, F.lit(True))
-    return out.select(
+    return per_req.select(
         "request_id", "principal", agent_ok.alias("agent_ok"), data_ok.alias("data_ok"), token_ok.alias("token_ok"),
         allowed.alias("allowed"),
     )
 
 
-def access_token_checks(requests: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
-    """Whether the runtime account of each impersonating request may mint tokens for its target."""
-    token_grants = effective_permissions(grants, roles).where(F.col("permission") == PERM_GET_TOKEN).select(
-        "principal", F.regexp_extract("resource", r"/serviceAccounts/([^/]*)$", 1).alias("target_sa")
-    ).where(F.col("target_sa") != "").distinct()
-    runtime = F.concat(F.lit("serviceAccount:"), F.col("runtime_sa"))
-    req = requests.select(
-        "request_id", F.explode(F.array(runtime, F.lit("allUsers"))).alias("principal"), "target_sa"
-    )
-    return req.join(token_grants, on=["principal", "target_sa"], how="left_semi").select(
-        "request_id", F.lit(True).alias("_token")
-    ).distinct()
-
-
 def _has_marker(text: Column) -> Column:
     low = F.lower(F.coalesce(text, F.lit("")))
     return F.exists(F.array(*[F.lit(m) for m in DENIAL_MARKERS]), lambda m: low.contains(m))
