@@ -89,6 +89,35 @@ def ask_service_replay(spark: SparkSession, base: str) -> DataFrame:
     return write_snapshot(out, new_output_dir(spark, "ask_service_audit"))
 
 
+# Permission names as they appear in error texts: service, resource kind, verb.
+PERMISSION_NAME = r"(?i)\b((?:bigquery|dataanalytics|aicompanion|iam)\.[a-z]+\.[a-z]+)\b"
+
+
+def denial_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Per denied request: the permissions its error texts name, next to the access audit's verdict.
+
+    ``consistent`` is true when the grants also say the request should not have been
+    allowed; a denial of a request the grants allow points at a grant the audit tables
+    do not show (or a denial for another reason).
+    """
+    req = _t(spark, base, "ask_requests")
+    errs = _t(spark, base, "request_errors")
+    codes = G.classify_outcomes(req, errs).where(F.col("code") == 3).select("request_id")
+    named = errs.select(
+        "request_id", F.explode(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(PERMISSION_NAME), 1)).alias("p")
+    ).groupBy("request_id").agg(F.array_sort(F.collect_set("p")).alias("named_permissions"))
+    access = G.access_decisions(req, _t(spark, base, "iam_grants"), _t(spark, base, "role_permissions"))
+    out = codes.join(named, on="request_id", how="left").join(access, on="request_id", how="left")
+    return out.select(
+        "request_id",
+        F.coalesce(F.col("named_permissions"), F.array().cast("array<string>")).alias("named_permissions"),
+        "allowed",
+        "agent_ok",
+        "data_ok",
+        F.coalesce(~F.col("allowed"), F.lit(False)).alias("consistent"),
+    )
+
+
 CLASSIFY_OUTCOMES_SQL = r"""
 WITH e AS (
   SELECT DISTINCT request_id, channel, coalesce(text, '') AS text FROM request_errors),

@@ -77,6 +77,25 @@ def verified_rate_by_format(spark: SparkSession, base: str) -> DataFrame:
     return both.select("format", "agent", "requests", "verified", "verified_rate")
 
 
+def query_latency_by_agent(spark: SparkSession, base: str, threshold_s: float = 2.0) -> DataFrame:
+    """Per agent: timed queries, approximate median and 90th percentile seconds, and the share above a threshold.
+
+    Timings come from the agent's 'Query returned N rows in S s' thoughts of the native
+    log; the agent of each request comes from the request table (null when absent).
+    """
+    from canopy.operators.messages import query_timings
+
+    timed = query_timings(_t(spark, base, "chat_messages")).join(
+        request_agents(_t(spark, base, "ask_requests")), on="request_id", how="left"
+    )
+    out = timed.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.percentile_approx("seconds", [0.5, 0.9], 10000).alias("_p"),
+        F.avg((F.col("seconds") > F.lit(threshold_s)).cast("double")).alias("slow_share"),
+    )
+    return out.select("agent", "queries", F.col("_p")[0].alias("p50_seconds"), F.col("_p")[1].alias("p90_seconds"), "slow_share")
+
+
 def request_log_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Every request has its reply in the log of its format, and every logged reply has a request.
 

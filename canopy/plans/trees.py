@@ -152,6 +152,14 @@ def drilldown_top_species_caretakers(spark: SparkSession, base: str) -> DataFram
     )
 
 
+def species_by_legal_status(spark: SparkSession, base: str) -> DataFrame:
+    """Legal-status breakdown of the top named species: counts and shares, from one scan."""
+    counts = A.materialize(A.count_by(_trees(spark, base), ["species", "legal_status"]))
+    top = A.top_named_value(counts, "species")
+    chosen = A.share_of_total(A.join_top(counts, top, "species"), "species")
+    return chosen.select("species", "legal_status", "tree_count", "share_pct")
+
+
 def approx_species_per_caretaker(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct species per caretaker (HyperLogLog++, about 1% standard error)."""
     return A.approx_distinct_by(_trees(spark, base), "care_taker", "species")
