@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.numbers import plain_decimal_ok, plain_decimal_value
+from canopy.operators.ingest import ingest_trees
 from canopy.operators import audit as G
 from canopy.operators import envelopes as E
 from canopy.operators.messages import sm
@@ -153,49 +152,21 @@ def agent_usage_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_street_trees(spark: SparkSession, base: str) -> DataFrame:
-    """Load raw tree rows with the declared schema, quarantine bad rows, write one current row per tree.
-
-    Exact repeats collapse first (a partial aggregate per map task); the current row
-    of each tree is then the latest ``updated_at``, ties to the greatest ``dbh`` in byte
-    order with nulls last. Counts of rows read, repeated and quarantined are gathered
-    by observations on the writes and logged, and written next to the tables.
-    """
-    raw = _t(spark, base, "street_trees")
-    out_dir = new_output_dir(spark, "street_trees_ingest")
-    read_obs = Observation("rows_read")
-    raw = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-
-    bad_dbh = F.col("dbh").isNotNull() & ~plain_decimal_ok("dbh")
-    zero_coord = F.coalesce((F.col("latitude") == 0) | (F.col("longitude") == 0), F.lit(False))
-    reason = F.when(bad_dbh & zero_coord, "dbh_not_numeric,zero_coordinate").when(bad_dbh, "dbh_not_numeric").when(
-        zero_coord, "zero_coordinate"
-    )
-    q_obs = Observation("rows_quarantined")
-    quarantine = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    quarantine.observe(q_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{out_dir}/quarantine")
-
-    distinct_rows = raw.distinct()
-    order = F.struct(
-        F.col("updated_at"), F.col("dbh").isNotNull(), F.col("dbh"), F.col("species").isNotNull(), F.col("species"),
-        F.col("care_taker").isNotNull(), F.col("care_taker"),
-    )
-    current = distinct_rows.groupBy("tree_id").agg(
-        F.max_by(F.struct("species", "care_taker", "dbh", "updated_at"), order).alias("_k"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    current = current.select(
-        "tree_id", "_k.species", "_k.care_taker", "_k.dbh",
-        plain_decimal_value(F.col("_k.dbh")).alias("dbh_value"), "_k.updated_at", "versions",
-    )
-    result = write_snapshot(current, f"{out_dir}/current")
-    distinct_count = result.agg(F.sum("versions")).collect()[0][0] or 0
-    counts = {
-        "rows_read": int(read_obs.get["rows"]),
-        "rows_repeated": int(read_obs.get["rows"]) - int(distinct_count),
-        "rows_quarantined": int(q_obs.get["rows"]),
-        "trees": None,
-    }
-    counts["trees"] = result.count()
-    log.info("street_trees ingest: %s", counts)
-    spark.createDataFrame([(json.dumps(counts),)], "report string").write.text(f"{out_dir}/report")
-    return result
+    """Load raw tree rows with the declared schema, quarantine bad rows, write one current row per tree."""
+    out = ingest_trees(_t(spark, base, "street_trees"), new_output_dir(spark, "street_trees_ingest"))
+    log.info("street_trees ingest: %s", out.counts)
+    return out.current
+
+
+_VALID = r"regexp_full_match(trim(dbh, ' '), '[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)')"
+
+INGEST_STREET_TREES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM street_trees)
+SELECT tree_id, species, care_taker, dbh,
+       CASE WHEN {_VALID} THEN CAST(trim(dbh, ' ') AS DOUBLE) END AS dbh_value, updated_at, versions
+FROM (SELECT *, count(*) OVER (PARTITION BY tree_id) AS versions,
+             row_number() OVER (PARTITION BY tree_id ORDER BY updated_at DESC, dbh DESC NULLS LAST,
+                                species DESC NULLS LAST, care_taker DESC NULLS LAST) AS rn
+      FROM d)
+WHERE rn = 1
+"""

@@ -302,3 +302,10 @@ SELECT species, care_taker, count(*) AS tree_count,
        avg({_VALUE}) AS avg_dbh, count({_VALUE}) AS valid_dbh_count
 FROM t GROUP BY species, care_taker
 """
+
+SPECIES_BY_LEGAL_STATUS_SQL = f"""
+SELECT species, legal_status, count(*) AS tree_count,
+       100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM street_trees WHERE species IN ({_TOP_NAMED.format(k=1)})
+GROUP BY species, legal_status
+"""

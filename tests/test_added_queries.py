@@ -10,21 +10,10 @@ from canopy.plans import audit, reports, trees
 from tests import reference_impl as R
 from tests.conftest import assert_matches_sql, assert_rows_equal
 
-LEGAL_STATUS_SQL = """
-WITH top AS (
-  SELECT species FROM street_trees WHERE species IS NOT NULL AND species <> 'Tree(s) ::'
-  GROUP BY species ORDER BY count(*) DESC, species LIMIT 1)
-SELECT species, legal_status, count(*) AS tree_count,
-       100.0 * count(*) / sum(count(*)) OVER () AS share_pct
-FROM street_trees WHERE species IN (SELECT species FROM top)
-GROUP BY species, legal_status
-"""
-
-
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_species_by_legal_status(spark, request, where):
     base = request.getfixturevalue(where)
-    assert_matches_sql(trees.species_by_legal_status(spark, base), base, LEGAL_STATUS_SQL)
+    assert_matches_sql(trees.species_by_legal_status(spark, base), base, trees.SPECIES_BY_LEGAL_STATUS_SQL)
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])
@@ -65,3 +54,22 @@ def test_denial_causes_names_permissions(spark, request, where):
     want = [(rid, sorted(named.get(rid, ()))) for rid, c in codes.items() if c == 3]
     got = [(r["request_id"], list(r["named_permissions"])) for r in audit.denial_causes(spark, base).collect()]
     assert_rows_equal([(a, tuple(b)) for a, b in got], [(a, tuple(b)) for a, b in want])
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_ingest_street_trees(spark, request, where, tmp_path):
+    base = request.getfixturevalue(where)
+    assert_matches_sql(reports.ingest_street_trees(spark, base), base, reports.INGEST_STREET_TREES_SQL)
+
+    from canopy.operators.ingest import ingest_trees
+    from canopy.sources.tables import read_table
+    from tests.conftest import duck
+
+    out = ingest_trees(read_table(spark, base, "street_trees"), str(tmp_path / "ingest"))
+    raw = R.load(base, "street_trees")
+    bad = [r for r in raw if (r["dbh"] is not None and R.plain_value(r["dbh"]) is None) or r["latitude"] == 0 or r["longitude"] == 0]
+    distinct = duck(base, "SELECT count(*) AS n FROM (SELECT DISTINCT * FROM street_trees)")["n"][0]
+    assert out.counts["rows_read"] == len(raw)
+    assert out.counts["rows_quarantined"] == len(bad) == spark.read.parquet(out.quarantine_path).count()
+    assert out.counts["rows_repeated"] == len(raw) - distinct
+    assert out.counts["trees"] == out.current.count()
