@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.sqltext import sql_string_literals
+from canopy.operators.analytics import materialize
 from canopy.operators.messages import MESSAGE_KEY, sm, um, one_per_message, result_cell_structs, source_type
 
 BLOCK_BITS = 16
@@ -149,14 +150,16 @@ def chart_lineage(log: DataFrame) -> DataFrame:
             F.coalesce(F.size(result["data"]), F.lit(0)).cast("int").alias("_result_rows"),
         )
     )
-    charts = t.where("_is_chart").select(
-        "conversation_id", "turn", F.col("_chart_name").alias("name"), "seq", F.lit(True).alias("_c"), F.lit(None).cast("int").alias("_rows")
-    )
-    results = t.where(F.col("_result_name").isNotNull() & ~F.col("_is_chart")).select(
-        "conversation_id", "turn", F.col("_result_name").alias("name"), "seq", F.lit(False).alias("_c"), F.col("_result_rows").alias("_rows")
-    )
-    stream = charts.unionByName(results).select(
-        "*", (~F.col("_c")).alias("_src"), F.struct(F.col("seq").alias("s"), F.col("_rows").alias("r")).alias("_v")
+    # Charts and named results in one pass: each message is either, or neither.
+    is_result = F.col("_result_name").isNotNull() & ~F.col("_is_chart")
+    stream = t.where(F.col("_is_chart") | is_result).select(
+        "conversation_id",
+        "turn",
+        F.when(F.col("_is_chart"), F.col("_chart_name")).otherwise(F.col("_result_name")).alias("name"),
+        "seq",
+        F.col("_is_chart").alias("_c"),
+        is_result.alias("_src"),
+        F.struct(F.col("seq").alias("s"), F.col("_result_rows").alias("r")).alias("_v"),
     )
     linked = asof_last(stream, ["conversation_id", "turn", "name"], "seq", "_src", "_v", "_prior").where("_c")
     matched = F.col("name").isNotNull()
@@ -214,21 +217,30 @@ def history_carried(log: DataFrame) -> DataFrame:
     """
     gen = sm()["data"]["generated_sql"]
     result = sm()["data"]["result"]
+    cell_values = F.array_distinct(
+        F.filter(F.transform(result_cell_structs(result), lambda c: c["value"]), lambda v: v.isNotNull())
+    )
     t = with_turns(
         _messages(
             log,
             gen.alias("_sql"),
-            result.alias("_result"),
+            F.when(result.isNotNull(), cell_values).alias("_values"),
             um()["text"].alias("_question"),
         )
     )
+    # The turn-annotated messages feed three branches; keep only those that matter and
+    # materialise them, so the log is scanned and numbered once.
+    t = materialize(
+        t.where(F.col("_sql").isNotNull() | F.col("_values").isNotNull() | F.col("is_question")).select(
+            "conversation_id", "seq", "turn", "is_question", "_sql", "_values", "_question"
+        )
+    )
     literals = t.where(F.col("_sql").isNotNull()).select(
         "conversation_id", "seq", "turn", F.posexplode(sql_string_literals("_sql")).alias("literal_index", "literal")
     )
-    cells = t.where(F.col("_result").isNotNull()).select(
-        "conversation_id", "turn", F.inline(result_cell_structs(F.col("_result")))
-    )
-    values = cells.where(F.col("value").isNotNull()).select("conversation_id", "turn", F.col("value").alias("literal")).distinct()
+    values = t.where(F.col("_values").isNotNull()).select(
+        "conversation_id", "turn", F.explode("_values").alias("literal")
+    ).distinct()
     questions = t.where("is_question").select("conversation_id", "turn", F.col("_question").alias("_q"))
 
     stream = literals.select(
