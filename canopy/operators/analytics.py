@@ -319,15 +319,12 @@ def approx_percentiles_by(df: DataFrame, key: str, value: str, accuracy: int = 1
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
     """Values holding at least ``support`` of the rows, with their counts, in one pass over the data.
 
-    The pass is a partial aggregate per map task; the row total is summed from the
-    aggregated counts and attached as a one-row broadcast, so no second scan happens.
+    The pass is a partial aggregate per map task; the row total is a scalar subquery
+    over the aggregated counts, evaluated once, so no second scan and no join happen.
     """
     counts = count_by(df, key, "_n")
-    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_j", F.lit(0))
-    joined = counts.withColumn("_j", F.lit(0)).join(F.broadcast(total), "_j")
-    return joined.where(F.col("_n") >= F.lit(support) * F.col("_total")).select(
-        key, F.col("_n").cast("double").alias("est_count")
-    )
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= F.lit(support) * total).select(key, F.col("_n").cast("double").alias("est_count"))
 
 
 __all__ = [

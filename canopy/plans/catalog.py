@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.names import resource_name_parts, table_ref_parts
 from canopy.operators import catalog as K
+from canopy.operators.analytics import materialize
 from canopy.operators import verified as V
 from canopy.operators.graph import variant_groups
 from canopy.session import new_output_dir
@@ -103,10 +104,10 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
 
     Questions are matched to examples in Spark. Only the distinct matched statements
     reach the driver; their number is bounded by the size of the example catalog, not
-    by the number of questions. Each statement is planned once over the table,
-    registered under its own name, and its rows are attached to every request that
-    matched it through a join on the statement's id. Statements found in logs are
-    never run; only authored examples are.
+    by the number of questions. Each statement is planned over the table, their rows
+    are materialised once, and attached to every request that matched the statement
+    through a join on its text. Statements found in logs are never run; only
+    authored examples are.
     """
     matches = V.match_verified(_questions(spark, base), _t(spark, base, "data_agents"))
     _t(spark, base, table).createOrReplaceTempView(table)
@@ -125,6 +126,9 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
     rows = pieces[0]
     for p in pieces[1:]:
         rows = rows.unionByName(p)
+    # Materialise the statements' rows: each statement runs exactly once however often
+    # the answer is read, and the join key is data rather than a per-statement literal.
+    rows = materialize(rows)
     return m.join(rows, on="sql_query", how="left").select("request_id", "matched", "example_index", "sql_query", "row_json")
 
 

@@ -309,3 +309,32 @@ def test_grant_gaps(spark, request, where):
             if (d["invoker"], "roles/run.invoker", res) not in grants:
                 want.append((d["service"], d["project"], d["invoker"], "roles/run.invoker", res))
     assert_rows_equal(_rows(audit.deployment_grant_gaps(spark, base)), want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_answer_question_batch(spark, request, where):
+    import json
+
+    from tests.conftest import duck
+
+    base = request.getfixturevalue(where)
+    matches = {r["request_id"]: r for r in catalog.match_verified(spark, base).collect()}
+    got = catalog.answer_question_batch(spark, base).collect()
+    per = {}
+    for r in got:
+        per.setdefault(r["request_id"], []).append(r)
+    assert set(per) == set(matches)
+    sizes = {}
+    for rid, m in matches.items():
+        rows = per[rid]
+        if m["sql_query"] is None:
+            assert len(rows) == 1 and rows[0]["matched"] is False and rows[0]["row_json"] is None
+            continue
+        if m["sql_query"] not in sizes:
+            res = duck(base, m["sql_query"])
+            sizes[m["sql_query"]] = (len(res), list(res.columns))
+        n, cols = sizes[m["sql_query"]]
+        assert len(rows) == max(n, 1)
+        assert all(r["matched"] and r["example_index"] == m["example_index"] for r in rows)
+        if n:
+            assert all(list(json.loads(r["row_json"]).keys()) == cols for r in rows)
