@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 # Runs of characters that are neither Unicode letters nor digits.
-NON_WORD_RUN = r"[^\p{L}\p{Nd}]+"
+NON_WORD_RUN = r"[^\p{L}\p{N}]+"
 
 ELLIPSIS = "…"
 

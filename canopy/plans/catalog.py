@@ -138,7 +138,7 @@ WITH e AS (
          published_context.example_queries[u.i].natural_language_question AS question,
          published_context.example_queries[u.i].sql_query AS sql_query
   FROM data_agents, LATERAL (SELECT unnest(range(1, len(published_context.example_queries) + 1)) AS i) u),
-n AS (SELECT *, trim(regexp_replace(lower(question), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS normalized FROM e)
+n AS (SELECT *, trim(regexp_replace(lower(question), '[^\p{L}\p{N}]+', ' ', 'g')) AS normalized FROM e)
 SELECT agent, example_index, question, sql_query, normalized,
        coalesce(normalized IS NOT NULL AND row_number() OVER (PARTITION BY agent, normalized ORDER BY example_index) > 1, false) AS duplicate
 FROM n

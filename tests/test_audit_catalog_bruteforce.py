@@ -121,7 +121,7 @@ def _norm(q):
     q = q.lower()
     out, prev_space = [], False
     for ch in q:
-        ok = unicodedata.category(ch).startswith("L") or unicodedata.category(ch) == "Nd"
+        ok = unicodedata.category(ch)[0] in "LN"
         if ok:
             out.append(ch)
             prev_space = False
