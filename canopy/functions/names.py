@@ -56,3 +56,8 @@ def resource_name_parts(c: Column | str) -> Column:
         return F.when(ok, F.regexp_extract(s, RESOURCE_NAME, i))
 
     return F.struct(ok.alias("valid"), g(1).alias("project"), g(2).alias("location"), g(3).alias("kind"), g(4).alias("id"))
+
+
+def resource_name(project: Column | str, location: Column | str, kind: str, resource_id: Column | str) -> Column:
+    """``projects/P/locations/L/<kind>/I`` from its parts (kind ``dataAgents`` or ``conversations``)."""
+    return F.format_string(f"projects/%s/locations/%s/{kind}/%s", _col(project), _col(location), _col(resource_id))

@@ -54,3 +54,14 @@ def py_repr(c: Column | str) -> Column:
     single = F.concat(F.lit("'"), F.regexp_replace(base, "'", r"\\'"), F.lit("'"))
     double = F.concat(F.lit('"'), base, F.lit('"'))
     return F.when(s.isNull(), F.lit("None")).when(use_double, double).otherwise(single)
+
+
+def utf8_byte_slice(text: Column | str, start: Column, end: Column) -> Column:
+    """Bytes ``start`` (0-based) up to ``end`` (exclusive) of the text's UTF-8 form, decoded.
+
+    Null when the range is negative, reversed, past the end, or cuts a character.
+    """
+    b = F.encode(_col(text), "UTF-8")
+    ok = (start >= 0) & (end >= start) & (end <= F.octet_length(b))
+    piece = F.substring(b, start + 1, end - start).cast("string")
+    return F.when(ok & F.is_valid_utf8(piece), piece)

@@ -30,6 +30,11 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def project(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Select and name columns: ``{output name: column or expression}``."""
+    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in columns.items()])
+
+
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
     """One row: the number of rows, repeats and all-null rows included."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -328,6 +333,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
 
 
 __all__ = [
+    "project",
     "EXACT_DECIMAL",
     "PLACEHOLDER",
     "row_count",

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.sqltext import sql_string_literals
+from canopy.functions.text import utf8_byte_slice
 from canopy.operators.analytics import materialize
 from canopy.operators.messages import MESSAGE_KEY, sm, um, one_per_message, result_cell_structs, source_type
 
@@ -176,7 +177,7 @@ def chart_lineage(log: DataFrame) -> DataFrame:
 def cited_spans(log: DataFrame) -> DataFrame:
     """Each citation anchor with its sources and the exact answer text it covers, by UTF-8 byte range."""
     cit = sm()["citation"]
-    answer = F.encode(F.array_join(sm()["text"]["parts"], ""), "UTF-8")
+    answer = F.array_join(sm()["text"]["parts"], "")
     msgs = one_per_message(
         log.where((F.size(cit["sources"]) > 0) & sm()["text"].isNotNull()).select(
             *MESSAGE_KEY, answer.alias("_answer"), cit["sources"].alias("_sources"), cit["anchors"].alias("_anchors")
@@ -191,10 +192,7 @@ def cited_spans(log: DataFrame) -> DataFrame:
         F.col("_a")["text_message_anchor"]["end_offset_bytes"].alias("end_byte"),
         F.posexplode(F.col("_a")["text_message_anchor"]["source_ids"]).alias("id_index", "source_id"),
     )
-    s, e = F.col("start_byte"), F.col("end_byte")
-    ok = (s >= 0) & (e >= s) & (e <= F.octet_length("_answer"))
-    piece = F.substring(F.col("_answer"), s + 1, e - s).cast("string")
-    span = F.when(ok & F.is_valid_utf8(piece), piece)
+    span = utf8_byte_slice("_answer", F.col("start_byte"), F.col("end_byte"))
     src = F.get(F.filter("_sources", lambda x: x["id"] == F.col("source_id")), 0)
     return rows.select(
         *MESSAGE_KEY,
