@@ -66,10 +66,12 @@ def data_sub_kind(data: Column) -> Column:
 
 
 def chart_sub_kind(chart: Column) -> Column:
+    """``query`` or ``result``, whichever part of the chart message is set first."""
     return F.when(chart["query"].isNotNull(), F.lit("query")).when(chart["result"].isNotNull(), F.lit("result"))
 
 
 def message_sub_kind(user: Column | None = None, reply: Column | None = None) -> Column:
+    """Text type, data sub-kind, schema or analysis kind, or chart part of a message (null otherwise)."""
     user = um() if user is None else user
     reply = sm() if reply is None else reply
     kind = message_kind(user, reply)
@@ -97,7 +99,8 @@ def classify_messages(log: DataFrame) -> DataFrame:
 
 
 def _joined_parts(parts: Column, sep: str = " | ") -> Column:
-    return F.array_join(F.transform(parts, lambda p: F.coalesce(p, F.lit(""))), sep)
+    """Text parts joined by ``sep``; a null part reads as '' and a null list as no parts."""
+    return F.array_join(F.transform(F.coalesce(parts, F.array().cast("array<string>")), lambda p: F.coalesce(p, F.lit(""))), sep)
 
 
 def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
@@ -182,6 +185,7 @@ def job_messages(log: DataFrame) -> DataFrame:
 
 
 def _field_list(fields: Column) -> Column:
+    """``name:TYPE`` of every schema field, in order."""
     return F.transform(fields, lambda f: F.concat(F.coalesce(f["name"], F.lit("")), F.lit(":"), F.coalesce(f["type_"], F.lit(""))))
 
 
@@ -227,6 +231,7 @@ def chart_messages(log: DataFrame, limit: int = 140) -> DataFrame:
 
 
 def source_type(src: Column) -> Column:
+    """``uri``, ``example_query`` or ``glossary_term``: the first set field of a citation source."""
     return (
         F.when(src["uri"].isNotNull(), F.lit("uri"))
         .when(src["example_query"].isNotNull(), F.lit("example_query"))
