@@ -338,3 +338,17 @@ def test_answer_question_batch(spark, request, where):
         assert all(r["matched"] and r["example_index"] == m["example_index"] for r in rows)
         if n:
             assert all(list(json.loads(r["row_json"]).keys()) == cols for r in rows)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_parse_resource_names(spark, request, where):
+    base = request.getfixturevalue(where)
+    names = set()
+    for t, cols in (("data_agents", ["name"]), ("agent_updates", ["name"]), ("chat_sessions", ["name"]), ("ask_requests", ["agent", "conversation"])):
+        for r in R.load(base, t):
+            names.update(r[c] for c in cols if r[c] is not None)
+    want = []
+    for n in names:
+        m = re.fullmatch(r"projects/([^/\s]+)/locations/([^/\s]+)/(dataAgents|conversations)/([^/\s]+)", n)
+        want.append((n, bool(m), *(m.groups() if m else (None,) * 4)))
+    assert_rows_equal(_rows(catalog.parse_resource_names(spark, base)), want)
