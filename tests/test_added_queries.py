@@ -7,7 +7,7 @@ import re
 import pytest
 
 from canopy.plans import audit, reports, trees
-from tests import reference_impl as R
+from tests import brute_force as R
 from tests.conftest import assert_matches_sql, assert_rows_equal
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])

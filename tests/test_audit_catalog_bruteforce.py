@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 
 from canopy.plans import audit, catalog, reports
-from tests import reference_impl as R
+from tests import brute_force as R
 from tests.conftest import assert_rows_equal
 
 WHERE = ["sf001", "odd"]
