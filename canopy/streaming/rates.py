@@ -48,11 +48,21 @@ def error_flag_updates(errors: DataFrame) -> DataFrame:
     )
 
 
+def start_request_outcomes(errors: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Keep outcome facts per request from a stream of error records, appending changed rows to the sink."""
+    return _append_batches(error_flag_updates(errors), paths, "request_outcomes", available_now)
+
+
+def start_verified_rate(messages: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Keep the verified flag per request from a stream of native messages, appending changed rows to the sink."""
+    return _append_batches(verified_updates(messages), paths, "verified_rate", available_now)
+
+
 def run_request_outcomes(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Classify request outcomes continuously as error records arrive; return the final codes."""
     paths = paths or StreamPaths.fresh(spark, "stream_request_outcomes")
     errors = read_stream(spark, stream_path(base, "request_errors"), "request_errors", max_files_per_trigger)
-    drain(_append_batches(error_flag_updates(errors), paths, "request_outcomes", True))
+    drain(start_request_outcomes(errors, paths))
     ids = read_table(spark, base, "ask_requests").select("request_id").distinct()
     flags = _read_sink(spark, paths, "request_id string, has_exception boolean, exception_marker boolean, exception_strict boolean, has_stream boolean, stream_marker boolean, stream_strict boolean, batch_id bigint")
     coded = G.outcome_codes(ids.join(latest_per_key(flags, "request_id"), on="request_id", how="left"))
@@ -68,7 +78,7 @@ def run_verified_rate(spark: SparkSession, base: str, paths: StreamPaths | None
     """Running verified-answer rate per agent over the native log read as a stream."""
     paths = paths or StreamPaths.fresh(spark, "stream_verified_rate")
     msgs = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger)
-    drain(_append_batches(verified_updates(msgs), paths, "verified_rate", True))
+    drain(start_verified_rate(msgs, paths))
     per = latest_per_key(_read_sink(spark, paths, "request_id string, verified boolean, batch_id bigint"), "request_id")
     per = per.join(request_agents(read_table(spark, base, "ask_requests")), on="request_id", how="left")
     return rate_by_agent(per)
