@@ -144,19 +144,13 @@ def access_decisions(requests: DataFrame, grants: DataFrame, roles: DataFrame) -
         F.col("principal").alias("_who"), "permission", _resource_key(F.col("permission"), F.col("resource")).alias("_res")
     ).distinct().withColumn("_held", F.lit(True))
     answered = exploded.join(perms, on=["_who", "permission", "_res"], how="left").repartition("request_id")
-    per_check = answered.groupBy("request_id", "_ci").agg(
-        F.first("principal").alias("principal"),
-        F.first("_imp").alias("_imp"),
-        F.first("_table_ok").alias("_table_ok"),
-        F.first("_need_agent").alias("_need_agent"),
-        F.first("plane").alias("plane"),
+    # Principal and flags depend on the request alone; grouping by them (rather than
+    # taking first()) keeps both folds hash aggregates on the request's partitioning.
+    req_cols = ["request_id", "principal", "_imp", "_table_ok", "_need_agent"]
+    per_check = answered.groupBy(*req_cols, "_ci", "plane").agg(
         F.bool_or(F.coalesce(F.col("_held"), F.lit(False))).alias("_ok"),
     )
-    per_req = per_check.groupBy("request_id").agg(
-        F.first("principal").alias("principal"),
-        F.first("_imp").alias("_imp"),
-        F.first("_table_ok").alias("_table_ok"),
-        F.first("_need_agent").alias("_need_agent"),
+    per_req = per_check.groupBy(*req_cols).agg(
         F.count_if((F.col("plane") == "agent") & F.col("_ok")).alias("_agent_held"),
         F.count_if((F.col("plane") == "data") & F.col("_ok")).alias("_data_held"),
         F.bool_or((F.col("plane") == "token") & F.col("_ok")).alias("_token_held"),
