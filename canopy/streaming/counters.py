@@ -13,7 +13,9 @@ flushed in ``seq`` order (gaps that never filled are skipped) and its state remo
 Idleness is measured on arrival time: each message is stamped with its micro-batch
 time and the watermark runs on that stamp, so expiry follows the clock of the stream
 while no message is ever dropped for carrying an old ``ts``. The history itself lives
-in the sink, never in state.
+in the sink, never in state. When the available input is drained, questions still
+waiting behind a gap are read from the final state (``pending_counters``), so the
+drained result equals the batch definition even if some seq never arrives.
 """
 
 from __future__ import annotations
@@ -110,9 +112,44 @@ def start_conversation_counters(stream: DataFrame, paths: StreamPaths, available
     return start_append(conversation_counters(stream), paths, "conversation_counters", available_now)
 
 
+def pending_counters(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counters of the questions still buffered in the query's state, as if their gaps will never fill.
+
+    Read from the latest committed state with the state data source: within each
+    conversation the buffer is in ``seq`` order, so a buffered question's turn and
+    history size continue from the counted prefix.
+    """
+    try:
+        st = spark.read.format("statestore").load(checkpoint)
+    except Exception:  # no state was ever committed: nothing is buffered
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    g = st.select(F.col("key.conversation_id").alias("conversation_id"), "value.groupState.*").where(
+        F.size("pending_seq") > 0
+    )
+    rows = g.select(
+        "conversation_id", "n_messages", "n_questions", "pending_question",
+        F.posexplode(F.arrays_zip("pending_seq", "pending_question", "pending_request")).alias("i", "p"),
+    ).where(F.col("p.pending_question"))
+    earlier_questions = F.size(F.filter(F.slice("pending_question", 1, F.col("i")), lambda q: q))
+    return rows.select(
+        "conversation_id",
+        F.col("p.pending_seq").alias("seq"),
+        F.col("p.pending_request").alias("request_id"),
+        (F.col("n_questions") + earlier_questions + 1).cast("bigint").alias("turn"),
+        (F.col("n_messages") + F.col("i")).cast("bigint").alias("history_size"),
+    )
+
+
 def run_conversation_counters(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the native log through the per-conversation counters and return the sink table."""
+    """Drain the native log through the per-conversation counters and return the final table.
+
+    The sink holds every question whose counters are final; questions still waiting
+    behind a gap in ``seq`` when the input is drained are added from the state as a
+    view (not written to the sink), so a later run that fills the gap stays exact.
+    """
     paths = paths or StreamPaths.fresh(spark, "stream_conversation_counters")
     stream = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger)
     drain(start_conversation_counters(stream, paths))
-    return spark.read.parquet(paths.sink).select("conversation_id", "seq", "request_id", "turn", "history_size")
+    cols = ["conversation_id", "seq", "request_id", "turn", "history_size"]
+    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(paths.sink).select(*cols)
+    return emitted.unionByName(pending_counters(spark, paths.checkpoint).select(*cols))
