@@ -10,6 +10,7 @@ from canopy.operators.graph import shortest_reach
 from canopy.operators.messages import MESSAGE_KEY, one_per_message
 from canopy.session import new_output_dir
 from canopy.sources.sinks import write_snapshot
+from canopy.sources.schemas import MESSAGE_SKELETON
 from canopy.sources.tables import read_table
 
 
@@ -72,7 +73,7 @@ def ask_service_replay(spark: SparkSession, base: str) -> DataFrame:
         "request_id", "allowed"
     )
     codes = G.classify_outcomes(req, _t(spark, base, "request_errors")).select("request_id", "code")
-    log = _t(spark, base, "chat_messages")
+    log = read_table(spark, base, "chat_messages", MESSAGE_SKELETON)
     replies = one_per_message(log.where(F.col("system_message").isNotNull()).select(*MESSAGE_KEY, "request_id"))
     events = replies.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_events"))
     j = ep.join(access, on="request_id", how="left").join(codes, on="request_id", how="left").join(events, on="request_id", how="left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import messages as M
 from canopy.operators import turns as T
+from canopy.sources.schemas import MESSAGE_FLAGS, MESSAGE_SKELETON
 from canopy.sources.tables import read_table
 
 
@@ -82,7 +83,7 @@ def query_timings(spark: SparkSession, base: str) -> DataFrame:
 
 def turn_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per request: time from question to last reply and message counts."""
-    return M.turn_latency(_log(spark, base))
+    return M.turn_latency(read_table(spark, base, "chat_messages", MESSAGE_SKELETON))
 
 
 def decode_message_log(spark: SparkSession, base: str) -> DataFrame:
@@ -146,7 +147,7 @@ def compact_history(spark: SparkSession, base: str, last_turns: int | None = 3)
 
 def conversation_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per conversation: turns, messages, duration, verified turns, errors, unanswered."""
-    return T.conversation_summary(_log(spark, base))
+    return T.conversation_summary(read_table(spark, base, "chat_messages", MESSAGE_FLAGS))
 
 
 # ---------------------------------------------------------------------------

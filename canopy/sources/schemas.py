@@ -74,6 +74,20 @@ TABLES: dict[str, str] = {
     ),
 }
 
+# Narrow views of the message log for jobs that only ask whether a row is a question,
+# a reply, a verified answer or an error. Parquet records a struct's nullness in every
+# one of its leaves, so a struct read through a single leaf is null exactly when the
+# stored struct is; these schemas let such jobs skip the large reply payloads.
+MESSAGE_SKELETON = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, "
+    "user_message STRUCT<text: STRING>, system_message STRUCT<group_id: INT>"
+)
+MESSAGE_FLAGS = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, "
+    "user_message STRUCT<text: STRING>, system_message STRUCT<group_id: INT, "
+    "data: STRUCT<matched_query: STRUCT<example_query: STRUCT<sql_query: STRING>>>, error: STRUCT<text: STRING>>"
+)
+
 PART = (
     "STRUCT<text: STRING, data: STRUCT<data: STRING>, "
     "metadata: STRUCT<gda_message: STRUCT<type: STRING, subType: STRING, messageId: STRING>>>"

@@ -11,14 +11,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base`` with its declared schema.
+def read_table(spark: SparkSession, base: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read table ``name`` from ``base`` with its declared schema, or a narrower one.
 
-    Tables without a declared schema (shared tables of the warehouse) are read with
-    the schema stored in the Parquet footer.
+    ``schema`` may name a subset of the declared columns and nested fields; only
+    those are read. Tables without a declared schema (shared tables of the
+    warehouse) are read with the schema stored in the Parquet footer.
     """
     reader = spark.read
-    if name in TABLES:
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif name in TABLES:
         reader = reader.schema(table_schema(name))
     return reader.parquet(table_path(base, name))
 

@@ -352,3 +352,20 @@ def test_parse_resource_names(spark, request, where):
         m = re.fullmatch(r"projects/([^/\s]+)/locations/([^/\s]+)/(dataAgents|conversations)/([^/\s]+)", n)
         want.append((n, bool(m), *(m.groups() if m else (None,) * 4)))
     assert_rows_equal(_rows(catalog.parse_resource_names(spark, base)), want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_ask_service_replay(spark, request, where):
+    base = request.getfixturevalue(where)
+    events = {}
+    for m in R.messages(base):
+        if m["system_message"] is not None:
+            events[m["request_id"]] = events.get(m["request_id"], 0) + 1
+    codes = {r["request_id"]: r["code"] for r in audit.classify_outcomes(spark, base).collect()}
+    allowed = {r["request_id"]: r["allowed"] for r in audit.access_audit(spark, base).collect()}
+    want = []
+    for rid, r in _requests(base).items():
+        p, err = _principal(r)
+        status = 400 if err else 200
+        want.append((rid, _mode(r["identity_mode"]), p, status, None if status == 400 else bool(allowed.get(rid, False)), codes[rid], events.get(rid, 0)))
+    assert_rows_equal(_rows(audit.ask_service_replay(spark, base)), want)
