@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canopy.operators import envelopes as E
 from canopy.operators.messages import MESSAGE_KEY, data_sub_kind, message_kind, one_per_message, sm
 from canopy.session import new_output_dir
+from canopy.sources.schemas import MESSAGE_KINDS
 from canopy.sources.sinks import write_snapshot
 from canopy.sources.tables import read_table
 
@@ -67,4 +68,5 @@ def native_events(log: DataFrame) -> DataFrame:
 
 def unify_events(spark: SparkSession, base: str) -> DataFrame:
     """Both reply formats in one event table."""
-    return native_events(read_table(spark, base, "chat_messages")).unionByName(E.a2a_events(_decoded(spark, base)))
+    native = native_events(read_table(spark, base, "chat_messages", MESSAGE_KINDS))
+    return native.unionByName(E.a2a_events(_decoded(spark, base)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import messages as M
 from canopy.operators import turns as T
-from canopy.sources.schemas import MESSAGE_FLAGS, MESSAGE_SKELETON
+from canopy.sources.schemas import MESSAGE_FLAGS, MESSAGE_KINDS, MESSAGE_SKELETON
 from canopy.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_messages(spark: SparkSession, base: str) -> DataFrame:
     """Kind, sub-kind and group of every message, with an unknown fallback."""
-    return M.classify_messages(_log(spark, base))
+    return M.classify_messages(read_table(spark, base, "chat_messages", MESSAGE_KINDS))
 
 
 def text_messages(spark: SparkSession, base: str) -> DataFrame:

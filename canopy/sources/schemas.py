@@ -88,6 +88,18 @@ MESSAGE_FLAGS = (
     "data: STRUCT<matched_query: STRUCT<example_query: STRUCT<sql_query: STRING>>>, error: STRUCT<text: STRING>>"
 )
 
+# Enough of every reply struct to tell its kind and sub-kind, one small leaf each.
+MESSAGE_KINDS = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, user_message STRUCT<text: STRING>, "
+    "system_message STRUCT<group_id: INT, text: STRUCT<text_type: STRING>, "
+    "data: STRUCT<query: STRUCT<name: STRING>, generated_sql: STRING, "
+    "matched_query: STRUCT<example_query: STRUCT<sql_query: STRING>>, big_query_job: STRUCT<job_id: STRING>, "
+    "result: STRUCT<name: STRING>>, schema: STRUCT<kind: STRING>, "
+    "chart: STRUCT<query: STRUCT<data_result_name: STRING>, result: STRUCT<vega_config: STRING>>, "
+    "analysis: STRUCT<kind: STRING>, example_queries: STRUCT<queries: ARRAY<STRUCT<sql_query: STRING>>>, "
+    "error: STRUCT<text: STRING>, citation: STRUCT<sources: ARRAY<STRUCT<id: STRING>>>>"
+)
+
 PART = (
     "STRUCT<text: STRING, data: STRUCT<data: STRING>, "
     "metadata: STRUCT<gda_message: STRUCT<type: STRING, subType: STRING, messageId: STRING>>>"

@@ -35,9 +35,14 @@ def stream_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` under ``source`` (a folder or a glob) as a stream with its declared schema."""
-    reader = spark.readStream.schema(table_schema(name))
+def read_stream(
+    spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None, schema: str | None = None
+) -> DataFrame:
+    """Read the files of table ``name`` under ``source`` (a folder or a glob) as a stream.
+
+    The declared schema is used unless a narrower ``schema`` is given.
+    """
+    reader = spark.readStream.schema(schema or table_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
