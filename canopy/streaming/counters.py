@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from canopy.sources.schemas import MESSAGE_SKELETON
 from canopy.sources.tables import read_stream, stream_path
 from canopy.streaming.common import StreamPaths, drain, start_append
 
@@ -148,7 +149,7 @@ def run_conversation_counters(spark: SparkSession, base: str, paths: StreamPaths
     view (not written to the sink), so a later run that fills the gap stays exact.
     """
     paths = paths or StreamPaths.fresh(spark, "stream_conversation_counters")
-    stream = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger)
+    stream = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger, MESSAGE_SKELETON)
     drain(start_conversation_counters(stream, paths))
     cols = ["conversation_id", "seq", "request_id", "turn", "history_size"]
     emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(paths.sink).select(*cols)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from canopy.operators import audit as G
 from canopy.plans.reports import rate_by_agent, request_agents
+from canopy.sources.schemas import MESSAGE_FLAGS
 from canopy.sources.tables import read_stream, read_table, stream_path
 from canopy.streaming.common import StreamPaths, drain
 
@@ -77,7 +78,7 @@ def verified_updates(messages: DataFrame) -> DataFrame:
 def run_verified_rate(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running verified-answer rate per agent over the native log read as a stream."""
     paths = paths or StreamPaths.fresh(spark, "stream_verified_rate")
-    msgs = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger)
+    msgs = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger, MESSAGE_FLAGS)
     drain(start_verified_rate(msgs, paths))
     per = latest_per_key(_read_sink(spark, paths, "request_id string, verified boolean, batch_id bigint"), "request_id")
     per = per.join(request_agents(read_table(spark, base, "ask_requests")), on="request_id", how="left")
