@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import messages as M
 from canopy.operators import turns as T
-from canopy.sources.schemas import MESSAGE_FLAGS, MESSAGE_KINDS, MESSAGE_SKELETON
+from canopy.sources.schemas import MESSAGE_CHART_LINKS, MESSAGE_FLAGS, MESSAGE_KINDS, MESSAGE_SKELETON
 from canopy.sources.tables import read_table
 
 
@@ -113,7 +113,7 @@ def distinct_jobs(spark: SparkSession, base: str) -> DataFrame:
 
 def chart_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Each chart request linked to the result it draws."""
-    return T.chart_lineage(_log(spark, base))
+    return T.chart_lineage(read_table(spark, base, "chat_messages", MESSAGE_CHART_LINKS))
 
 
 def cited_spans(spark: SparkSession, base: str) -> DataFrame:

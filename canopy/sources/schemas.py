@@ -100,6 +100,13 @@ MESSAGE_KINDS = (
     "error: STRUCT<text: STRING>, citation: STRUCT<sources: ARRAY<STRUCT<id: STRING>>>>"
 )
 
+# Chart requests and the names and record counts of results (records through one leaf).
+MESSAGE_CHART_LINKS = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, user_message STRUCT<text: STRING>, "
+    "system_message STRUCT<group_id: INT, chart: STRUCT<query: STRUCT<data_result_name: STRING>>, "
+    "data: STRUCT<result: STRUCT<name: STRING, data: ARRAY<ARRAY<STRUCT<key: STRING>>>>>>"
+)
+
 PART = (
     "STRUCT<text: STRING, data: STRUCT<data: STRING>, "
     "metadata: STRUCT<gda_message: STRUCT<type: STRING, subType: STRING, messageId: STRING>>>"
