@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from canopy.operators import messages as M
 from canopy.operators import turns as T
-from canopy.sources.schemas import MESSAGE_CHART_LINKS, MESSAGE_FLAGS, MESSAGE_KINDS, MESSAGE_SKELETON
+from canopy.sources.schemas import (
+    MESSAGE_CHART_LINKS,
+    MESSAGE_FLAGS,
+    MESSAGE_KINDS,
+    MESSAGE_RESULT_SHAPES,
+    MESSAGE_SKELETON,
+)
 from canopy.sources.tables import read_table
 
 
@@ -53,7 +59,7 @@ def job_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def result_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Name, row count and typed column list of every embedded result."""
-    return M.result_summaries(_log(spark, base))
+    return M.result_summaries(read_table(spark, base, "chat_messages", MESSAGE_RESULT_SHAPES))
 
 
 def chart_messages(spark: SparkSession, base: str) -> DataFrame:

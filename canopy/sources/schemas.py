@@ -107,6 +107,13 @@ MESSAGE_CHART_LINKS = (
     "data: STRUCT<result: STRUCT<name: STRING, data: ARRAY<ARRAY<STRUCT<key: STRING>>>>>>"
 )
 
+# Result names, typed field lists and record counts (records through one leaf).
+MESSAGE_RESULT_SHAPES = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, "
+    "system_message STRUCT<data: STRUCT<result: STRUCT<name: STRING, data: ARRAY<ARRAY<STRUCT<key: STRING>>>, "
+    "schema: STRUCT<fields: ARRAY<STRUCT<name: STRING, type_: STRING>>>>>>"
+)
+
 PART = (
     "STRUCT<text: STRING, data: STRUCT<data: STRING>, "
     "metadata: STRUCT<gda_message: STRUCT<type: STRING, subType: STRING, messageId: STRING>>>"
