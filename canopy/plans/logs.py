@@ -15,6 +15,7 @@ from canopy.operators import messages as M
 from canopy.operators import turns as T
 from canopy.sources.schemas import (
     MESSAGE_CHART_LINKS,
+    MESSAGE_EVENTS,
     MESSAGE_FLAGS,
     MESSAGE_KINDS,
     MESSAGE_RESULT_SHAPES,
@@ -99,7 +100,7 @@ def decode_message_log(spark: SparkSession, base: str) -> DataFrame:
 
 def request_event_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Per request, the ordered compact typed events the web endpoint returns."""
-    return M.summarize_requests(_log(spark, base))
+    return M.summarize_requests(read_table(spark, base, "chat_messages", MESSAGE_EVENTS))
 
 
 def number_turns(spark: SparkSession, base: str) -> DataFrame:

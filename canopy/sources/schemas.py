@@ -114,6 +114,19 @@ MESSAGE_RESULT_SHAPES = (
     "schema: STRUCT<fields: ARRAY<STRUCT<name: STRING, type_: STRING>>>>>>"
 )
 
+# What the compact event list shows: kinds, texts, errors, job ids, result names and counts.
+MESSAGE_EVENTS = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, user_message STRUCT<text: STRING>, "
+    "system_message STRUCT<group_id: INT, text: STRUCT<parts: ARRAY<STRING>, text_type: STRING>, "
+    "data: STRUCT<query: STRUCT<name: STRING>, generated_sql: STRING, "
+    "matched_query: STRUCT<example_query: STRUCT<sql_query: STRING>>, "
+    "big_query_job: STRUCT<job_id: STRING, location: STRING>, "
+    "result: STRUCT<name: STRING, data: ARRAY<ARRAY<STRUCT<key: STRING>>>>>, schema: STRUCT<kind: STRING>, "
+    "chart: STRUCT<query: STRUCT<data_result_name: STRING>, result: STRUCT<vega_config: STRING>>, "
+    "analysis: STRUCT<kind: STRING>, example_queries: STRUCT<queries: ARRAY<STRUCT<sql_query: STRING>>>, "
+    "error: STRUCT<text: STRING>, citation: STRUCT<sources: ARRAY<STRUCT<id: STRING>>>>"
+)
+
 PART = (
     "STRUCT<text: STRING, data: STRUCT<data: STRING>, "
     "metadata: STRUCT<gda_message: STRUCT<type: STRING, subType: STRING, messageId: STRING>>>"
