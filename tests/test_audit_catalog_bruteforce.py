@@ -369,3 +369,45 @@ def test_ask_service_replay(spark, request, where):
         status = 400 if err else 200
         want.append((rid, _mode(r["identity_mode"]), p, status, None if status == 400 else bool(allowed.get(rid, False)), codes[rid], events.get(rid, 0)))
     assert_rows_equal(_rows(audit.ask_service_replay(spark, base)), want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_usage_and_format_rates(spark, request, where):
+    base = request.getfixturevalue(where)
+    reqs = _requests(base)
+    codes = {r["request_id"]: r["code"] for r in audit.classify_outcomes(spark, base).collect()}
+    native_v = {}
+    for m in R.load(base, "chat_messages"):
+        d = (m["system_message"] or {}).get("data") or {}
+        native_v[m["request_id"]] = native_v.get(m["request_id"], False) or d.get("matched_query") is not None
+    a2a_any, a2a_exact, a2a_agent = {}, {}, {}
+    for rid, r in {r["request_id"]: r for r in reversed(R.load(base, "a2a_replies"))}.items():
+        envs = R.decode_body(r["body"])
+        subs = [row[6] for row in R.envelope_rows(envs or []) if row[2] in ("status_part", "artifact_part")]
+        a2a_any[rid] = any(s is not None and s.startswith("matched_query") for s in subs)
+        a2a_exact[rid] = any(s in ("matched_query_question", "matched_query_sql") for s in subs)
+        a2a_agent[rid] = r["agent"]
+    usage = {}
+    for rid, r in reqs.items():
+        u = usage.setdefault(r["agent"], {"n": 0, "askers": set(), "denied": 0, "verified": 0, "ts": []})
+        u["n"] += 1
+        if r["end_user"] is not None:
+            u["askers"].add(r["end_user"])
+        u["denied"] += codes[rid] == 3
+        u["verified"] += bool(native_v.get(rid) or a2a_any.get(rid))
+        u["ts"].append(r["ts"])
+    want = [(a, u["n"], len(u["askers"]), u["denied"], u["verified"]) for a, u in usage.items()]
+    got = [(r["agent"], r["requests"], r["askers"], r["denied"], r["verified"]) for r in reports.agent_usage_report(spark, base).collect()]
+    assert_rows_equal(got, want)
+
+    rates = {}
+    for rid, v in native_v.items():
+        key = ("native", reqs[rid]["agent"] if rid in reqs else None)
+        n, k = rates.get(key, (0, 0))
+        rates[key] = (n + 1, k + int(v))
+    for rid, v in a2a_exact.items():
+        key = ("a2a", a2a_agent[rid])
+        n, k = rates.get(key, (0, 0))
+        rates[key] = (n + 1, k + int(v))
+    want = [(f, a, n, k, k / n) for (f, a), (n, k) in rates.items()]
+    assert_rows_equal(_rows(reports.verified_rate_by_format(spark, base)), want)
