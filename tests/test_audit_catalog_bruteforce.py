@@ -411,3 +411,33 @@ def test_usage_and_format_rates(spark, request, where):
         rates[key] = (n + 1, k + int(v))
     want = [(f, a, n, k, k / n) for (f, a), (n, k) in rates.items()]
     assert_rows_equal(_rows(reports.verified_rate_by_format(spark, base)), want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_denial_rates_and_verdicts(spark, request, where):
+    base = request.getfixturevalue(where)
+    reqs = _requests(base)
+    oc = {r["request_id"]: (r["code"], r["strict_code"]) for r in audit.classify_outcomes(spark, base).collect()}
+    per = {}
+    for rid, r in reqs.items():
+        m = _mode(r["identity_mode"])
+        n, d, u, s = per.get(m, (0, 0, 0, 0))
+        c, sc = oc[rid]
+        per[m] = (n + 1, d + (c == 3), u + (c == 1), s + (sc == 3))
+    want = [(m, n, d, u, s, d / n) for m, (n, d, u, s) in per.items()]
+    assert_rows_equal(_rows(audit.denial_rate_by_identity_mode(spark, base)), want)
+
+    runs = {}
+    for rid, r in reqs.items():
+        if r["run_id"] is None or r["control"] not in ("A", "B", "C", "D"):
+            continue
+        slot = runs.setdefault(r["run_id"], {})
+        c, sc = oc[rid]
+        prev = slot.get(r["control"], (None, None))
+        slot[r["control"]] = (max(c, prev[0]) if prev[0] is not None else c, max(sc, prev[1]) if prev[1] is not None else sc)
+    want = []
+    for run, slot in runs.items():
+        codes = [slot.get(k, (None, None))[0] for k in "ABCD"]
+        strict = [slot.get(k, (None, None))[1] for k in "ABCD"]
+        want.append((run, *codes, codes == [0, 3, 3, 0], strict == [0, 3, 3, 0]))
+    assert_rows_equal(_rows(audit.identity_validation_verdicts(spark, base)), want)
