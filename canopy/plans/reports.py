@@ -12,6 +12,7 @@ from canopy.operators import audit as G
 from canopy.operators import envelopes as E
 from canopy.operators.messages import sm
 from canopy.session import new_output_dir
+from canopy.sources.schemas import MESSAGE_FLAGS
 from canopy.sources.sinks import write_snapshot
 from canopy.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def rate_by_agent(per_request: DataFrame) -> DataFrame:
 
 def verified_turns(spark: SparkSession, base: str) -> DataFrame:
     """Verified-answer rate per agent over the requests of the native log."""
-    per = native_request_verified(_t(spark, base, "chat_messages"))
+    per = native_request_verified(read_table(spark, base, "chat_messages", MESSAGE_FLAGS))
     per = per.join(request_agents(_t(spark, base, "ask_requests")), on="request_id", how="left")
     return rate_by_agent(per)
 
@@ -66,7 +67,7 @@ def a2a_request_verified(decoded: DataFrame) -> DataFrame:
 
 def verified_rate_by_format(spark: SparkSession, base: str) -> DataFrame:
     """Verified-answer rates of the native and envelope formats per agent, side by side."""
-    native = native_request_verified(_t(spark, base, "chat_messages")).join(
+    native = native_request_verified(read_table(spark, base, "chat_messages", MESSAGE_FLAGS)).join(
         request_agents(_t(spark, base, "ask_requests")), on="request_id", how="left"
     )
     a2a = a2a_request_verified(E.decode_bodies(_t(spark, base, "a2a_replies"))).select("request_id", "agent", "verified")
@@ -135,7 +136,7 @@ def agent_usage_report(spark: SparkSession, base: str) -> DataFrame:
     """Per agent: requests, distinct askers, denials and verified answers across both formats."""
     req = _t(spark, base, "ask_requests").dropDuplicates(["request_id"])
     codes = G.classify_outcomes(req, _t(spark, base, "request_errors")).select("request_id", "code")
-    nat = native_request_verified(_t(spark, base, "chat_messages")).where("verified").select("request_id")
+    nat = native_request_verified(read_table(spark, base, "chat_messages", MESSAGE_FLAGS)).where("verified").select("request_id")
     a2a = a2a_request_verified(E.decode_bodies(_t(spark, base, "a2a_replies"))).where("verified_prefix").select("request_id")
     verified = nat.unionByName(a2a).distinct().withColumn("_v", F.lit(True))
     j = req.select("request_id", "agent", "end_user", "ts").join(codes, on="request_id", how="left").join(
