@@ -52,28 +52,36 @@ def shortest_reach(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has ``node``; ``edges`` has ``a`` and ``b``. Minimum labels spread one hop
-    per round over both directions of every edge until no label changes.
+    ``nodes`` has ``node``; ``edges`` has ``a`` and ``b``, both in ``nodes``. Each round
+    merges every group into the neighbouring group (or itself) with the smallest hash,
+    drawn anew per round, and keeps only edges between groups that are still apart. The
+    number of groups shrinks by a constant factor, so a chain of ``n`` nodes takes a
+    number of rounds logarithmic in ``n``.
     """
-    both = _cut(
-        edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .distinct()
-    )
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    while True:
-        incoming = (
-            both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), on="src", how="inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("_l").alias("_m"))
+    apart = _cut(edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    groups = nodes.select("node", F.col("node").alias("group")).distinct()
+    step = 0
+    while not apart.isEmpty():
+        step += 1
+        both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(step)).alias("h"), F.col(c).alias("to"))
+        moves = _cut(
+            both.groupBy("a").agg(F.min(rank("b")).alias("_near")).select("a", F.least("_near", rank("a"))["to"].alias("to"))
+        )
+        apart = _cut(
+            apart.join(moves.withColumnRenamed("to", "_ta"), on="a")
+            .join(moves.select(F.col("a").alias("b"), F.col("to").alias("_tb")), on="b")
+            .where(F.col("_ta") != F.col("_tb"))
+            .select(F.least("_ta", "_tb").alias("a"), F.greatest("_ta", "_tb").alias("b"))
+            .distinct()
         )
-        nxt = labels.join(incoming, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"), (F.col("_m") < F.col("label")).alias("_changed")
+        groups = _cut(
+            groups.join(moves.select(F.col("a").alias("group"), "to"), on="group", how="left").select(
+                "node", F.coalesce("to", "group").alias("group")
+            )
         )
-        nxt = _cut(nxt)
-        if nxt.where("_changed").isEmpty():
-            return nxt.select("node", "label")
-        labels = nxt.select("node", "label")
+    smallest = groups.groupBy("group").agg(F.min("node").alias("label"))
+    return groups.join(smallest, on="group").select("node", "label")
 
 
 def variant_groups(questions: DataFrame, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:
