@@ -33,6 +33,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
