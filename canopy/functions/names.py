@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # projects/P/locations/L/K/I with K dataAgents or conversations; parts hold no '/' or whitespace.
-RESOURCE_NAME = r"(?U)^projects/([^/\s]+)/locations/([^/\s]+)/(dataAgents|conversations)/([^/\s]+)$"
+RESOURCE_NAME = r"(?U)^projects/([^/\s]+)/locations/([^/\s]+)/(dataAgents|conversations)/([^/\s]+)\z"
 
 
 def _col(c: Column | str) -> Column:

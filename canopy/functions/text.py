@@ -65,3 +65,8 @@ def utf8_byte_slice(text: Column | str, start: Column, end: Column) -> Column:
     ok = (start >= 0) & (end >= start) & (end <= F.octet_length(b))
     piece = F.substring(b, start + 1, end - start).cast("string")
     return F.when(ok & F.is_valid_utf8(piece), piece)
+
+
+def list_size(c: Column) -> Column:
+    """Number of elements, 0 for a null list, whatever the session's ANSI setting."""
+    return F.when(c.isNull(), 0).otherwise(F.size(c))

@@ -58,17 +58,20 @@ def avg_by(
 
     Text that is not a plain decimal leaves the average and the valid count but stays
     in the row count. ``<avg_name>_<digits>`` is the mean rounded half away from zero,
-    computed on the exact decimal mean rather than on the double.
+    computed on the exact decimal mean; where values or their sum are too large for that
+    type, on the double.
     """
     v = plain_decimal_value(value)
     exact = plain_decimal_exact(value)
     out = df.groupBy(*_keys(keys)).agg(
         F.avg(v).alias(avg_name),
-        F.avg(exact).alias("_exact_avg"),
+        F.try_avg(exact).alias("_exact_avg"),
+        F.count(exact).alias("_exact_count"),
         F.count(F.lit(1)).alias(total_name),
         F.count(v).alias(valid_name),
     )
-    rounded = F.round(F.col("_exact_avg"), digits).cast("double")
+    all_exact = F.col("_exact_avg").isNotNull() & (F.col("_exact_count") == F.col(valid_name))
+    rounded = F.when(all_exact, F.round(F.col("_exact_avg"), digits).cast("double")).otherwise(F.round(F.col(avg_name), digits))
     return out.select(*_keys(keys), avg_name, rounded.alias(f"{avg_name}_{digits}"), total_name, valid_name)
 
 
@@ -158,7 +161,7 @@ def semi_join_top(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
     ``top`` is the output of a top-k step, so its size is bounded by k and it is
     broadcast. Values never travel through the driver as literals.
     """
-    return df.join(F.broadcast(top.select(key)), on=key, how="left_semi").select(*df.columns)
+    return df.join(top.select(key), on=key, how="left_semi").select(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -181,7 +184,7 @@ def join_top(stats: DataFrame, top: DataFrame, key: str) -> DataFrame:
     would turn the one-scan plan (aggregate once, reuse the exchange for both the
     ranking and the breakdown) into two scans of the table.
     """
-    return stats.join(F.broadcast(top.select(key)), on=key, how="inner").select(*stats.columns)
+    return stats.join(top.select(key), on=key, how="inner").select(*stats.columns)
 
 
 def drill_down(
@@ -206,14 +209,12 @@ def drill_down(
 
 
 def pair_stats(df: DataFrame, key: str, child: str, value: str) -> DataFrame:
-    """Per ``(key, child)``: rows, valid values, their sum and exact sum. A reusable one-scan summary."""
+    """Per ``(key, child)``: rows, valid values and their sum. A reusable one-scan summary."""
     v = plain_decimal_value(value)
-    exact = plain_decimal_exact(value)
     return df.groupBy(key, child).agg(
         F.count(F.lit(1)).alias("tree_count"),
         F.count(v).alias("valid_dbh_count"),
         F.sum(v).alias("_sum"),
-        F.sum(exact).alias("_exact_sum"),
     )
 
 

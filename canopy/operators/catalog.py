@@ -120,7 +120,7 @@ def resolve_context(requests: DataFrame, agents: DataFrame, sessions: DataFrame)
     source = F.when(mode == "inline", "inline").when(mode.isin("agent", "a2a"), "agent").when(mode == "conversation", "conversation")
 
     def size0(c: Column) -> Column:
-        return F.when(context.isNotNull(), F.coalesce(F.size(c), F.lit(0)))
+        return F.when(context.isNotNull(), list_size(c))
 
     return r.select(
         "request_id",

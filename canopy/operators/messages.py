@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from canopy.functions.names import dotted_ref
 from canopy.functions.numbers import plain_decimal_value
 from canopy.functions.sqltext import QUERY_STATS, unwrap_sql
-from canopy.functions.text import preview, py_repr
+from canopy.functions.json import is_json, json_document
+from canopy.functions.text import list_size, preview, py_repr
 
 MESSAGE_KEY = ["conversation_id", "seq"]
 
@@ -119,7 +120,7 @@ def text_messages(log: DataFrame, limit: int = 140) -> DataFrame:
     out = msgs.select(
         *MESSAGE_KEY,
         t["text_type"].alias("text_type"),
-        F.coalesce(F.size(parts), F.lit(0)).cast("int").alias("n_parts"),
+        list_size(parts).cast("int").alias("n_parts"),
         F.inline(rows),
     )
     return out.select(*MESSAGE_KEY, "text_type", "n_parts", F.col("part_index").cast("int"), "preview")
@@ -198,8 +199,8 @@ def result_summaries(log: DataFrame) -> DataFrame:
             *MESSAGE_KEY,
             "request_id",
             r["name"].alias("name"),
-            F.coalesce(F.size(r["data"]), F.lit(0)).cast("int").alias("n_rows"),
-            F.coalesce(F.size(fields), F.lit(0)).cast("int").alias("n_fields"),
+            list_size(r["data"]).cast("int").alias("n_rows"),
+            list_size(fields).cast("int").alias("n_fields"),
             F.coalesce(_field_list(fields), F.array().cast("array<string>")).alias("fields"),
         )
     )
@@ -208,10 +209,11 @@ def result_summaries(log: DataFrame) -> DataFrame:
 def chart_fields(chart: Column, limit: int = 140) -> dict[str, Column]:
     """Mark, title and image size of a chart result; the request's result name."""
     result = chart["result"]
-    spec = F.from_json(result["vega_config"], "map<string,string>")
-    mark_raw = spec["mark"]
-    mark = F.when(F.ltrim(mark_raw).startswith("{"), F.from_json(mark_raw, "map<string,string>")["type"]).when(
-        ~F.ltrim(mark_raw).startswith("["), mark_raw
+    document = json_document(result["vega_config"])
+    spec = F.when(is_json(document, "OBJECT"), F.from_json(result["vega_config"], "map<string,string>"))
+    member = F.try_variant_get(document, "$.mark", "variant")
+    mark = F.when(is_json(member, "STRING"), F.try_variant_get(document, "$.mark", "string")).when(
+        is_json(member, "OBJECT"), F.try_variant_get(document, "$.mark.type", "string")
     )
     is_result = chart["query"].isNull() & result.isNotNull()
     return {
@@ -399,7 +401,7 @@ def transcript_lines(user: Column | None = None, reply: Column | None = None, li
         .when(
             sub == "result",
             F.concat(F.lit("DATA/result: name="), py_repr(F.coalesce(res["name"], F.lit(""))),
-                     F.format_string(" rows=%d cols=", F.coalesce(F.size(res["data"]), F.lit(0))),
+                     F.format_string(" rows=%d cols=", list_size(res["data"])),
                      _py_list(F.coalesce(_field_list(res["schema"]["fields"]), F.array().cast("array<string>")))),
         )
         .otherwise(F.lit("DATA/None"))
@@ -478,7 +480,7 @@ def compact_event(reply: Column | None = None, limit: int = 200) -> Column:
         F.when(is_job, job["job_id"]).otherwise(none_s).alias("job_id"),
         F.when(is_job, job["location"]).otherwise(none_s).alias("location"),
         F.when(is_res, res["name"]).otherwise(none_s).alias("name"),
-        F.when(is_res, F.coalesce(F.size(res["data"]), F.lit(0))).otherwise(none_i).cast("int").alias("rows"),
+        F.when(is_res, list_size(res["data"])).otherwise(none_i).cast("int").alias("rows"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.sqltext import sql_string_literals
-from canopy.functions.text import utf8_byte_slice
+from canopy.functions.text import list_size, utf8_byte_slice
 from canopy.operators.analytics import materialize
 from canopy.operators.messages import MESSAGE_KEY, sm, um, one_per_message, result_cell_structs, source_type
 
@@ -148,7 +148,7 @@ def chart_lineage(log: DataFrame) -> DataFrame:
             F.coalesce(sm()["chart"]["query"].isNotNull(), F.lit(False)).alias("_is_chart"),
             chart_name.alias("_chart_name"),
             F.when(result.isNotNull(), result["name"]).alias("_result_name"),
-            F.coalesce(F.size(result["data"]), F.lit(0)).cast("int").alias("_result_rows"),
+            list_size(result["data"]).cast("int").alias("_result_rows"),
         )
     )
     # Charts and named results in one pass: each message is either, or neither.

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from canopy.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Authored statements whose rows are computed in one plan.
+STATEMENTS_PER_PLAN = 50
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
@@ -107,7 +112,7 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
     by the number of questions. Each statement is planned over the table, their rows
     are materialised once, and attached to every request that matched the statement
     through a join on its text. Statements found in logs are never run; only
-    authored examples are.
+    authored examples are, and of those only queries.
     """
     matches = V.match_verified(_questions(spark, base), _t(spark, base, "data_agents"))
     _t(spark, base, table).createOrReplaceTempView(table)
@@ -115,20 +120,20 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
     pieces = []
     for i, sql in enumerate(sorted(statements)):
         try:
-            result = spark.sql(sql)
-        except Exception as exc:  # an authored statement that does not plan yields no rows
-            log.warning("verified statement %d does not plan: %s", i, exc)
+            # As a subquery, only a query can be planned; a command is a syntax error and never runs.
+            result = spark.sql(f"SELECT * FROM (\n{sql.rstrip().rstrip(';')}\n)")
+        except (AnalysisException, ParseException) as exc:
+            log.warning("verified statement %d is not a query that can be planned: %s", i, exc)
             continue
         pieces.append(result.select(F.lit(sql).alias("sql_query"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")))
     m = matches.select("request_id", F.col("example_index").isNotNull().alias("matched"), "example_index", "sql_query")
     if not pieces:
         return m.withColumn("row_json", F.lit(None).cast("string"))
-    rows = pieces[0]
-    for p in pieces[1:]:
-        rows = rows.unionByName(p)
-    # Materialise the statements' rows: each statement runs exactly once however often
-    # the answer is read, and the join key is data rather than a per-statement literal.
-    rows = materialize(rows)
+    # Materialise the statements' rows, some statements at a time to keep plans short: each
+    # runs exactly once however often the answer is read, and the join key is data rather
+    # than a per-statement literal.
+    chunks = [pieces[i : i + STATEMENTS_PER_PLAN] for i in range(0, len(pieces), STATEMENTS_PER_PLAN)]
+    rows = reduce(DataFrame.unionByName, [materialize(reduce(DataFrame.unionByName, c)) for c in chunks])
     return m.join(rows, on="sql_query", how="left").select("request_id", "matched", "example_index", "sql_query", "row_json")
 
 

@@ -40,6 +40,11 @@ def decode_envelope_log(spark: SparkSession, base: str) -> DataFrame:
     return E.describe_envelopes(_decoded(spark, base))
 
 
+def envelope_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """Envelope replies grouped into conversations by context id."""
+    return E.envelope_conversations(_decoded(spark, base))
+
+
 def task_states(spark: SparkSession, base: str) -> DataFrame:
     """Last state of each task and whether a final status arrived."""
     return E.task_states(_decoded(spark, base))

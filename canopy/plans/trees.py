@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.numbers import plain_decimal_value
@@ -152,6 +152,31 @@ def drilldown_top_species_caretakers(spark: SparkSession, base: str) -> DataFram
     )
 
 
+def top_two_species_dbh(spark: SparkSession, base: str) -> DataFrame:
+    """Mean diameter by caretaker for the two most common named species, next to each species' own figures."""
+    stats = A.materialize(A.pair_stats(_trees(spark, base), "species", "care_taker", "dbh"))
+    chosen = A.join_top(stats, A.top_named_value(stats, "species", k=2), "species")
+    species = Window.partitionBy("species")
+    total = lambda c: F.sum(c).over(species)
+    return chosen.select(
+        "species",
+        "care_taker",
+        "tree_count",
+        F.try_divide("_sum", "valid_dbh_count").alias("avg_dbh"),
+        total("tree_count").alias("total_tree_count"),
+        F.try_divide(total("_sum"), total("valid_dbh_count")).alias("overall_avg_dbh"),
+    )
+
+
+def caretaker_dbh_distribution(spark: SparkSession, base: str, width: int = 5) -> DataFrame:
+    """Usable diameters per caretaker, counted in bins of ``width`` that include their lower edge."""
+    value = plain_decimal_value("dbh")
+    # Not floor(), whose integer result cannot hold very large diameters.
+    start = value - F.pmod(value, F.lit(float(width)))
+    usable = _trees(spark, base).select("care_taker", start.alias("bin_start")).where("bin_start IS NOT NULL")
+    return usable.groupBy("care_taker", "bin_start").agg(F.count(F.lit(1)).alias("tree_count"))
+
+
 def species_by_legal_status(spark: SparkSession, base: str) -> DataFrame:
     """Legal-status breakdown of the top named species: counts and shares, from one scan."""
     counts = A.materialize(A.count_by(_trees(spark, base), ["species", "legal_status"]))

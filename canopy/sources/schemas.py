@@ -128,21 +128,21 @@ MESSAGE_EVENTS = (
 )
 
 PART = (
-    "STRUCT<text: STRING, data: STRUCT<data: STRING>, "
+    "STRUCT<text: STRING, data: STRING, "
     "metadata: STRUCT<gda_message: STRUCT<type: STRING, subType: STRING, messageId: STRING>>>"
 )
 
-# One reply body of the envelope protocol: a JSON array of envelopes, each holding one
-# of task, statusUpdate or artifactUpdate. ``data.data`` is kept as raw JSON text.
-ENVELOPES = (
-    "ARRAY<STRUCT<"
+# One envelope of a reply body, which is a JSON array of them; each holds one of task,
+# statusUpdate or artifactUpdate. A part's ``data`` is kept as JSON text.
+ENVELOPE = (
+    "STRUCT<"
     "task: STRUCT<id: STRING, contextId: STRING, status: STRUCT<state: STRING>>, "
     "statusUpdate: STRUCT<taskId: STRING, contextId: STRING, final: BOOLEAN, "
     "status: STRUCT<state: STRING, message: STRUCT<messageId: STRING, role: STRING, "
     f"content: ARRAY<{PART}>>>>, "
     "artifactUpdate: STRUCT<taskId: STRING, contextId: STRING, lastChunk: BOOLEAN, "
     f"artifact: STRUCT<artifactId: STRING, name: STRING, parts: ARRAY<{PART}>>>"
-    ">>"
+    ">"
 )
 
 
