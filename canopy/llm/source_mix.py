@@ -30,8 +30,8 @@ from canopy.sources.tables import read_table
 ROUND = 1000
 #: Documents in a block.
 BLOCK = 16
-#: Documents that are numbered together in one task.
-NUMBERED_TOGETHER = 100_000
+#: Documents that are numbered together: no source, however large, has to fit into one task.
+NUMBERED_TOGETHER = 5_000
 
 _STREAM = "stream int, share long, firsts array<long>, bases array<long>, sizes array<long>, places array<array<int>>"
 
