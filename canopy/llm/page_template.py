@@ -30,6 +30,8 @@ from canopy.sources.tables import read_table
 #: A class of tokens is part of a template from this many tokens and pages on.
 LEAST_TOKENS = 2
 LEAST_PAGES = 3
+#: Parts that a host's pages are dealt into.
+HOST_PARTS = 64
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style noscript template svg math iframe object canvas head select textarea button".split())
@@ -181,7 +183,10 @@ def extract_main_text(pages: DataFrame, carry: list[str], url: str = "url", html
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^\w*:?//([^/?#]+)", 1)), F.lit("")).alias("host")
     source = pages.select(*[F.col(f"`{c}`") for c in carry], host, F.col(f"`{html}`").alias("_html"))
     templates = template_texts(page_tokens(source, "_html")).checkpoint()
-    filled = source.join(templates, on="host", how="left").select(*[F.col(f"`{c}`") for c in carry], "_html", "texts")
+    # A host's template is small and its pages may be a third of all: they are joined in parts.
+    part = F.pmod(F.xxhash64("_html"), F.lit(HOST_PARTS)).alias("part")
+    spread = templates.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))).alias("part"))
+    filled = source.withColumn("part", part).join(spread, on=["host", "part"], how="left").select(*[F.col(f"`{c}`") for c in carry], "_html", "texts")
     schema = source.select(*[F.col(f"`{c}`") for c in carry]).schema.add("text", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
