@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,15 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from canopy.llm.words import split_words
-
-#: Words remembered in a task. Beyond that the memory starts afresh, which costs time only.
-REMEMBERED_WORDS = 400_000
+from canopy.llm.words import split_words, spread
 
+#: Words and parts of words remembered in a task. Beyond that the memory starts afresh, which costs time only.
+REMEMBERED = 800_000
 
 #: A Latin word with the punctuation that follows it. Word-level tokenizers split such a
 #: string in two, so the word and the signs can be looked up without parsing the string.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
+_PART = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
 _PROBES = ["Straße,", "été", "Ñandú...", "WORD", "the", "x###", "naïveté!?", "Unbelievable);"]
 
 
@@ -34,62 +35,65 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._known: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {"": b""}
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self._plain = [self._split(w) for w in _PROBES] == [self._parse([w])[0] for w in _PROBES]
+        self._in_parts = True
+        ids, _ = self._word_ids(pa.array(_PROBES))
+        self._in_parts = ids.tobytes() == b"".join(self._parse(_PROBES))
+        self._known = {"": b""}
 
     def _parse(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            tokens = self._tokenizer.model.tokenize(piece if piece.isascii() else piece.translate(self._letters))
-            ids = self._pieces[piece] = np.array([t.id for t in tokens], np.uint32).tobytes()
-        return ids
-
-    def _split(self, word: str) -> bytes | None:
-        parts = _PLAIN.fullmatch(word)
-        if not parts:
-            return None
-        return self._piece(parts[1].lower()) + (self._piece(parts[2]) if parts[2] else b"")
+        return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, words: list[str]) -> None:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        if len(self._pieces) > REMEMBERED_WORDS:
-            self._pieces.clear()
-        other = words
-        if self._plain:
-            other = []
+        whole = words
+        if self._in_parts:
+            whole, tokenize = [], self._tokenizer.model.tokenize
             for word in words:
-                ids = self._split(word)
-                if ids is None:
-                    other.append(word)
+                if _PART.fullmatch(word):
+                    tokens = tokenize(word if word.isascii() else word.translate(self._letters))
+                    self._known[word] = array("I", [t.id for t in tokens]).tobytes()
                 else:
-                    self._known[word] = ids
-        self._known.update(zip(other, self._parse(other)))
+                    whole.append(word)
+        self._known.update(zip(whole, self._parse(whole)))
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        missing = [w for w in words if w not in self._known]
+        if missing and len(self._known) + len(missing) > REMEMBERED:
+            self._known = {"": b""}
+            missing = [w for w in words if w]
+        self._learn(missing)
+        return [self._known[w] for w in words]
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and how many each word has."""
+        if not self._in_parts:
+            return _joined(self._look_up(words.to_pylist()))
+        letters, signs = pc.extract_regex(words, _PLAIN).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), pc.fill_null(signs, "")]).dictionary_encode()
+        code = spread(parts.indices).reshape(2, -1).T.ravel()
+        ids, size = _joined(self._look_up(parts.dictionary.to_pylist()))
+        return _gather(ids, size, code), size[code].reshape(-1, 2).sum(axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in one array, and how many each text has; a null text has none."""
         row, code, distinct = split_words(texts)
-        words = distinct.to_pylist()
-        missing = [w for w in words if w not in self._known]
-        if missing:
-            self._learn(missing)
-            if len(self._known) < len(words):
-                self._learn([w for w in words if w not in self._known])
-        coded = [self._known[w] for w in words]
-        ids = np.frombuffer(b"".join(coded), np.uint32)
-        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        begin = np.cumsum(size) - size
-        sizes = size[code]
-        ends = np.cumsum(sizes)
-        at = np.repeat(begin[code] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return ids[at], np.bincount(row, sizes, minlength=len(texts)).astype(np.int64)
+        ids, size = self._word_ids(distinct)
+        return _gather(ids, size, code), np.bincount(row, size[code], minlength=len(texts)).astype(np.int64)
+
+
+def _joined(coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+
+
+def _gather(ids: np.ndarray, size: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The ids of the words numbered ``code``, one after another; ``ids`` holds ``size`` ids of each word."""
+    sizes = size[code]
+    ends = np.cumsum(sizes)
+    begin = np.cumsum(size) - size
+    return ids[np.repeat(begin[code] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 @lru_cache(maxsize=2)
