@@ -119,8 +119,12 @@ def number_turns(log: DataFrame) -> DataFrame:
 
 def history_size(log: DataFrame) -> DataFrame:
     """Per question: its turn and how many messages the client holds (and resends) before it."""
-    t = with_turns(_messages(log))
-    return t.where("is_question").select(
+    return question_counters(_messages(log))
+
+
+def question_counters(msgs: DataFrame) -> DataFrame:
+    """Turn and history size of every question; ``msgs`` holds one row per message with its ``request_id`` and ``is_question``."""
+    return with_turns(msgs).where("is_question").select(
         *MESSAGE_KEY, "request_id", "turn", (F.col("position") - 1).cast("bigint").alias("history_size")
     )
 

@@ -1,156 +1,64 @@
-"""Per-conversation turn numbers and history sizes kept across micro-batches.
-
-A producer that sends only new messages still needs each question's turn number and
-the size of the history before it. State per conversation holds the next expected
-``seq``, the counters of the contiguous prefix already counted, and a buffer of
-messages that arrived ahead of a gap. A message is counted only when every smaller
-``seq`` has arrived, so out-of-order and late messages give the same numbers as the
-batch definition, and a repeated message (a ``seq`` already counted or buffered) is
-dropped. Each question is emitted exactly once, when its counters are final.
-
-A conversation that receives nothing for ``idle_timeout`` is closed: its buffer is
-flushed in ``seq`` order (gaps that never filled are skipped) and its state removed.
-Idleness is measured on arrival time: each message is stamped with its micro-batch
-time and the watermark runs on that stamp, so expiry follows the clock of the stream
-while no message is ever dropped for carrying an old ``ts``. The history itself lives
-in the sink, never in state. When the available input is drained, questions still
-waiting behind a gap are read from the final state (``pending_counters``), so the
-drained result equals the batch definition even if some seq never arrives.
+"""Turn numbers and history sizes of conversations whose messages arrive as a stream.
+
+A producer that sends only new messages still needs each question's turn number and the
+size of the history before it. Messages arrive out of order, late and repeatedly, so both
+can change until the last earlier message is in. The stream therefore keeps one narrow row
+per message in the sink, and the counters are running counts over those rows, taken when
+the table is read. They equal the batch definition whatever the order of arrival, and a
+long conversation is counted in blocks like any other.
+
+State only serves to drop repeated messages while they are likely: the keys of messages
+that arrived within ``idle_timeout``. A copy that comes after its key has expired reaches
+the sink and is dropped by its key on reading, so expiry never changes a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from canopy.operators.messages import MESSAGE_KEY, one_per_message
+from canopy.operators.turns import question_counters
 from canopy.sources.schemas import MESSAGE_SKELETON
 from canopy.sources.tables import read_stream, stream_path
-from canopy.streaming.common import StreamPaths, drain, start_append
-
-OUTPUT_SCHEMA = "conversation_id string, seq bigint, request_id string, turn bigint, history_size bigint"
-STATE_SCHEMA = (
-    "next_seq bigint, n_messages bigint, n_questions bigint, "
-    "pending_seq array<bigint>, pending_question array<boolean>, pending_request array<string>"
-)
-
-
-def _advance(conv: str, next_seq: int, n_msgs: int, n_q: int, pending: dict, flush_all: bool) -> tuple[list, int, int, int]:
-    """Count buffered messages in order while they are contiguous (or all of them when flushing)."""
-    out = []
-    for seq in sorted(pending):
-        if seq != next_seq and not flush_all:
-            break
-        is_q, req = pending.pop(seq)
-        if is_q:
-            out.append((conv, seq, req, n_q + 1, n_msgs))
-            n_q += 1
-        n_msgs += 1
-        next_seq = seq + 1
-    return out, next_seq, n_msgs, n_q
-
-
-def count_conversation(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State transition of one conversation for one micro-batch (or its idle timeout)."""
-    conv = key[0]
-    if state.exists:
-        next_seq, n_msgs, n_q, p_seq, p_q, p_req = state.get
-        pending = {int(s): (bool(q), r) for s, q, r in zip(p_seq or [], p_q or [], p_req or [])}
-    else:
-        next_seq, n_msgs, n_q, pending = 0, 0, 0, {}
-
-    if state.hasTimedOut:
-        out, next_seq, n_msgs, n_q = _advance(conv, next_seq, n_msgs, n_q, pending, flush_all=True)
-        state.remove()
-    else:
-        last_arrival = 0
-        for pdf in batches:
-            if len(pdf):
-                last_arrival = max(last_arrival, int(pd.Timestamp(pdf["arrival"].max()).value // 1_000_000))
-            for seq, is_q, req in zip(pdf["seq"], pdf["is_question"], pdf["request_id"]):
-                seq = int(seq)
-                if seq < next_seq or seq in pending:
-                    continue
-                pending[seq] = (bool(is_q), req)
-        out, next_seq, n_msgs, n_q = _advance(conv, next_seq, n_msgs, n_q, pending, flush_all=False)
-        ordered = sorted(pending)
-        state.update(
-            (next_seq, n_msgs, n_q, ordered, [pending[s][0] for s in ordered], [pending[s][1] for s in ordered])
-        )
-        state.setTimeoutTimestamp(max(last_arrival, state.getCurrentWatermarkMs()) + _IDLE_MS[0])
-    if out:
-        yield pd.DataFrame(out, columns=["conversation_id", "seq", "request_id", "turn", "history_size"])
+from canopy.streaming.common import StreamPaths, drain, read_sink, start_append
 
+SINK_SCHEMA = "conversation_id string, seq bigint, request_id string, is_question boolean"
+IDLE_TIMEOUT = "24 hours"
 
-_IDLE_MS = [24 * 3600 * 1000]
 
+def new_messages(stream: DataFrame, idle_timeout: str = IDLE_TIMEOUT) -> DataFrame:
+    """The messages of a stream without copies that follow within ``idle_timeout``.
 
-# The state function runs in Python workers; ship this module with it so that
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def conversation_counters(stream: DataFrame, idle_timeout_ms: int = 24 * 3600 * 1000) -> DataFrame:
-    """Turn and history size of every question of a message stream, exactly once each."""
-    _IDLE_MS[0] = idle_timeout_ms
+    Time is the time of arrival, so no message is dropped for carrying an old ``ts``.
+    """
     msgs = stream.select(
-        "conversation_id", "seq", "request_id", F.col("user_message").isNotNull().alias("is_question"),
-        F.current_timestamp().alias("arrival"),
-    ).withWatermark("arrival", f"{idle_timeout_ms} milliseconds")
-    return msgs.groupBy("conversation_id").applyInPandasWithState(
-        count_conversation, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        *MESSAGE_KEY, "request_id", F.col("user_message").isNotNull().alias("is_question"), F.current_timestamp().alias("arrival")
     )
+    return msgs.withWatermark("arrival", idle_timeout).dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("arrival")
 
 
-def start_conversation_counters(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    return start_append(conversation_counters(stream), paths, "conversation_counters", available_now)
+def start_conversation_counters(
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, idle_timeout: str = IDLE_TIMEOUT
+) -> StreamingQuery:
+    return start_append(new_messages(stream, idle_timeout), paths, "conversation_counters", available_now)
 
 
-def pending_counters(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counters of the questions still buffered in the query's state, as if their gaps will never fill.
-
-    Read from the latest committed state with the state data source: within each
-    conversation the buffer is in ``seq`` order, so a buffered question's turn and
-    history size continue from the counted prefix.
-    """
-    try:
-        st = spark.read.format("statestore").load(checkpoint)
-    except Exception:  # no state was ever committed: nothing is buffered
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    g = st.select(F.col("key.conversation_id").alias("conversation_id"), "value.groupState.*").where(
-        F.size("pending_seq") > 0
-    )
-    rows = g.select(
-        "conversation_id", "n_messages", "n_questions", "pending_question",
-        F.posexplode(F.arrays_zip("pending_seq", "pending_question", "pending_request")).alias("i", "p"),
-    ).where(F.col("p.pending_question"))
-    earlier_questions = F.size(F.filter(F.slice("pending_question", 1, F.col("i")), lambda q: q))
-    return rows.select(
-        "conversation_id",
-        F.col("p.pending_seq").alias("seq"),
-        F.col("p.pending_request").alias("request_id"),
-        (F.col("n_questions") + earlier_questions + 1).cast("bigint").alias("turn"),
-        (F.col("n_messages") + F.col("i")).cast("bigint").alias("history_size"),
-    )
+def conversation_counters(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Turn and history size of every question that has arrived so far."""
+    return question_counters(one_per_message(read_sink(spark, paths, SINK_SCHEMA)))
 
 
-def run_conversation_counters(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the native log through the per-conversation counters and return the final table.
-
-    The sink holds every question whose counters are final; questions still waiting
-    behind a gap in ``seq`` when the input is drained are added from the state as a
-    view (not written to the sink), so a later run that fills the gap stays exact.
-    """
+def run_conversation_counters(
+    spark: SparkSession,
+    base: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+    idle_timeout: str = IDLE_TIMEOUT,
+) -> DataFrame:
+    """Drain the native log into the table of messages and return the counters of its questions."""
     paths = paths or StreamPaths.fresh(spark, "stream_conversation_counters")
     stream = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger, MESSAGE_SKELETON)
-    drain(start_conversation_counters(stream, paths))
-    cols = ["conversation_id", "seq", "request_id", "turn", "history_size"]
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(paths.sink).select(*cols)
-    return emitted.unionByName(pending_counters(spark, paths.checkpoint).select(*cols))
+    drain(start_conversation_counters(stream, paths, idle_timeout=idle_timeout))
+    return conversation_counters(spark, paths)

@@ -16,7 +16,7 @@ from canopy.operators import audit as G
 from canopy.plans.reports import rate_by_agent, request_agents
 from canopy.sources.schemas import MESSAGE_FLAGS
 from canopy.sources.tables import read_stream, read_table, stream_path
-from canopy.streaming.common import StreamPaths, drain
+from canopy.streaming.common import StreamPaths, drain, read_sink
 
 
 def _append_batches(updates: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
@@ -65,7 +65,7 @@ def run_request_outcomes(spark: SparkSession, base: str, paths: StreamPaths | No
     errors = read_stream(spark, stream_path(base, "request_errors"), "request_errors", max_files_per_trigger)
     drain(start_request_outcomes(errors, paths))
     ids = read_table(spark, base, "ask_requests").select("request_id").distinct()
-    flags = _read_sink(spark, paths, "request_id string, has_exception boolean, exception_marker boolean, exception_strict boolean, has_stream boolean, stream_marker boolean, stream_strict boolean, batch_id bigint")
+    flags = read_sink(spark, paths, "request_id string, has_exception boolean, exception_marker boolean, exception_strict boolean, has_stream boolean, stream_marker boolean, stream_strict boolean, batch_id bigint")
     coded = G.outcome_codes(ids.join(latest_per_key(flags, "request_id"), on="request_id", how="left"))
     return coded.select("request_id", "code", "strict_code")
 
@@ -80,13 +80,6 @@ def run_verified_rate(spark: SparkSession, base: str, paths: StreamPaths | None
     paths = paths or StreamPaths.fresh(spark, "stream_verified_rate")
     msgs = read_stream(spark, stream_path(base, "chat_messages"), "chat_messages", max_files_per_trigger, MESSAGE_FLAGS)
     drain(start_verified_rate(msgs, paths))
-    per = latest_per_key(_read_sink(spark, paths, "request_id string, verified boolean, batch_id bigint"), "request_id")
+    per = latest_per_key(read_sink(spark, paths, "request_id string, verified boolean, batch_id bigint"), "request_id")
     per = per.join(request_agents(read_table(spark, base, "ask_requests")), on="request_id", how="left")
     return rate_by_agent(per)
-
-
-def _read_sink(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(paths.sink)
-    except Exception:  # nothing was written: no input arrived
-        return spark.createDataFrame([], schema)
