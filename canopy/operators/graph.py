@@ -56,7 +56,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges every group into the neighbouring group (or itself) with the smallest hash,
     drawn anew per round, and keeps only edges between groups that are still apart. The
     number of groups shrinks by a constant factor, so a chain of ``n`` nodes takes a
-    number of rounds logarithmic in ``n``.
+    number of rounds logarithmic in ``n``. In every other round the group with the most
+    neighbours comes first, which merges all that surrounds a common centre at once.
     """
     apart = _cut(edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = nodes.select("node", F.col("node").alias("group")).distinct()
@@ -64,9 +65,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not apart.isEmpty():
         step += 1
         both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(step)).alias("h"), F.col(c).alias("to"))
+        if step % 2:
+            size = both.groupBy("a").agg(F.count(F.lit(1)).alias("_size_a"))
+            both = both.join(size, on="a").join(size.toDF("b", "_size_b"), on="b")
+        else:
+            both = both.withColumns({"_size_a": F.lit(0), "_size_b": F.lit(0)})
+        rank = lambda c: F.struct((-F.col(f"_size_{c}")).alias("s"), F.xxhash64(F.col(c), F.lit(step)).alias("h"), F.col(c).alias("to"))
         moves = _cut(
-            both.groupBy("a").agg(F.min(rank("b")).alias("_near")).select("a", F.least("_near", rank("a"))["to"].alias("to"))
+            both.groupBy("a").agg(F.min(F.least(rank("a"), rank("b"))).alias("_near")).select("a", F.col("_near.to").alias("to"))
         )
         apart = _cut(
             apart.join(moves.withColumnRenamed("to", "_ta"), on="a")
