@@ -14,6 +14,10 @@ Sketch, band, verify, connect:
    large it is, and each of the bands sorts the document among others.
 3. Candidates are checked exactly on their shingle sets.
 4. Documents linked by checked pairs, directly or through others, form a class.
+5. Neighbours do not cover a bucket of more documents. Many edited copies of one text may
+   each resemble that text but not each other. So where a bucket holds several classes, its
+   documents are also checked against the best linked document of the others, round after
+   round until a round finds no further link.
 
 Documents with the same shingles are one node throughout, so copies never form pairs.
 """
@@ -41,6 +45,8 @@ BANDS = 20
 ROWS = 4
 #: Candidates a document gets in each bucket: so many documents before it.
 NEIGHBOURS = 2
+#: Best linked documents of other classes that a document is checked against in a round.
+HUBS = 4
 
 _WORD = r"[^\x20\x09-\x0D]"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -143,7 +149,10 @@ def sketch(docs: DataFrame, id_col: str, text: str, bands: int = BANDS, rows: in
 
 
 def neighbour_pairs(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Distinct pairs ``a, b`` of nodes that are neighbours in a sorted bucket; ``nodes`` has ``node, buckets, places``."""
+    """Distinct pairs ``a, b`` of nodes that are neighbours in a sorted bucket; ``nodes`` has ``node, buckets, places``.
+
+    Rows with a ``bucket`` instead of a pair name the buckets in which some pairs are no neighbours.
+    """
     entries = nodes.select(F.explode(F.arrays_zip("buckets", "places")).alias("e"), "node").select("e.buckets", "e.places", "node")
     ordered = entries.repartitionByRange("buckets", "places", "node").sortWithinPartitions("buckets", "places", "node")
 
@@ -158,10 +167,44 @@ def neighbour_pairs(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame
             for k in range(1, neighbours + 1):
                 later = np.flatnonzero(bucket[k:] == bucket[:-k]) + k
                 later = later[later >= old]
-                yield pa.RecordBatch.from_arrays([node.take(pa.array(later - k)), node.take(pa.array(later))], names=["a", "b"])
-            before = rows.slice(max(0, len(rows) - neighbours))
+                pair = [node.take(pa.array(later - k)), node.take(pa.array(later))]
+                yield pa.RecordBatch.from_arrays([*pair, pa.nulls(len(later), pa.int64())], names=["a", "b", "bucket"])
+            crowded = np.unique(bucket[neighbours + 1 :][bucket[neighbours + 1 :] == bucket[: -neighbours - 1]])
+            none = pa.nulls(len(crowded), pa.binary())
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(crowded)], names=["a", "b", "bucket"])
+            before = rows.slice(max(0, len(rows) - neighbours - 1))
+
+    found = ordered.mapInArrow(run, "a binary, b binary, bucket long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bucket").distinct()
+
+
+def hub_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, tried: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Pairs ``a, b`` not yet ``tried`` of a node and the best linked node of another class in one of its buckets.
+
+    ``members`` has ``bucket, node``. A node gets at most ``hubs`` pairs, first with those it
+    shares the most buckets with. ``classes`` gives the ``label`` of every linked ``node``.
+    """
+    degree = _ends(links).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    placed = members.join(classes.join(degree, on="node"), on="node", how="left").select(
+        "bucket", "node", F.coalesce("label", "node").alias("label"), F.coalesce("degree", F.lit(0)).alias("degree")
+    )
+    best = placed.groupBy("bucket", "label").agg(F.max(F.struct("degree", "node")).alias("hub"))
+    first = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("hub")))
+    chosen = best.withColumn("_first", first).where(F.col("_first") <= hubs).select("bucket", F.col("label").alias("_other"), "hub")
+    met = (
+        placed.join(chosen, on="bucket")
+        .where(F.col("label") != F.col("_other"))
+        .groupBy("node", "hub")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .select("node", "hub", "shared", F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+        .join(tried, on=["a", "b"], how="left_anti")
+    )
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), F.desc("hub")))
+    return met.withColumn("_place", place).where(F.col("_place") <= hubs).select("a", "b").distinct()
 
-    return ordered.mapInArrow(run, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
 
 
 def shingles_of(docs: DataFrame, nodes: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -197,12 +240,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str =
     ensure_checkpoint_dir(docs.sparkSession)
     sketches = sketch(docs, id_col, text).checkpoint()
     nodes = sketches.where("node IS NOT NULL").dropDuplicates(["node"])
-    pairs = neighbour_pairs(nodes).checkpoint()
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    found = shingles_of(docs, nodes.select("node", "row_hash").join(ends, on="node"), id_col, text)
-    links = similar_pairs(pairs, found, similarity).checkpoint()
-    linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    labels = connected_components(linked, links)
+    neighbours = neighbour_pairs(nodes).checkpoint()
+    members = (
+        nodes.select("node", F.explode("buckets").alias("bucket"))
+        .join(neighbours.where("bucket IS NOT NULL").select("bucket"), on="bucket", how="left_semi")
+        .checkpoint()
+    )
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        named = nodes.select("node", "row_hash").join(_ends(pairs).distinct(), on="node")
+        return similar_pairs(pairs, shingles_of(docs, named, id_col, text), similarity).checkpoint()
+
+    tried = neighbours.where("bucket IS NULL").select("a", "b")
+    links = checked(tried)
+    labels = connected_components(_ends(links), links)
+    while not (further := hub_pairs(members, links, labels, tried).checkpoint()).isEmpty():
+        found = checked(further)
+        if found.isEmpty():
+            break
+        links, tried = links.union(found), tried.union(further)
+        labels = connected_components(_ends(links), links)
     grouped = (
         sketches.select("doc_id", "row_hash", "node")
         .join(labels, on="node", how="left")

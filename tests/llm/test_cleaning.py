@@ -84,6 +84,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_form_one_class(spark):
+    rng = random.Random(8)
+    original = [f"{a}{b}" for a, b in zip(rng.choices(WORDS, k=150), rng.choices(WORDS, k=150))]
+    texts = [original]
+    for _ in range(300):
+        copy = list(original)
+        for place in (rng.randrange(10, 50), rng.randrange(55, 95), rng.randrange(100, 140)):
+            copy[place] = rng.choice(WORDS)
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicate_classes(docs).select("class_id").distinct().collect()} == {0}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
