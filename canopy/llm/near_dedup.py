@@ -203,6 +203,14 @@ def hub_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, tried: D
     return met.withColumn("_place", place).where(F.col("_place") <= hubs).select("a", "b").distinct()
 
 
+def centres(links: DataFrame) -> DataFrame:
+    """For every linked ``node``, as ``label``, the one with the most links among itself and those it is linked to."""
+    ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "near")
+    degree = ways.groupBy("near").agg(F.count(F.lit(1)).alias("degree"))
+    ways = ways.union(degree.select("near", "near"))
+    return ways.join(degree, on="near").groupBy("node").agg(F.max(F.struct("degree", "near"))["near"].alias("label"))
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
 
@@ -252,14 +260,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str =
         return similar_pairs(pairs, shingles_of(docs, named, id_col, text), similarity).checkpoint()
 
     tried = neighbours.where("bucket IS NULL").select("a", "b")
-    links = checked(tried)
-    labels = connected_components(_ends(links), links)
-    while not (further := hub_pairs(members, links, labels, tried).checkpoint()).isEmpty():
+    links = joined = checked(tried)
+    # Centres tell most classes apart at the cost of one aggregation; real classes follow from the second round on.
+    labels = centres(links).checkpoint()
+    first = True
+    while True:
+        further = hub_pairs(members, links, labels, tried).checkpoint()
+        if not first and further.isEmpty():
+            break
         found = checked(further)
-        if found.isEmpty():
+        if not first and found.isEmpty():
             break
-        links, tried = links.union(found), tried.union(further)
-        labels = connected_components(_ends(links), links)
+        links, tried, joined = links.union(found), tried.union(further), joined.union(found)
+        labels = connected_components(_ends(joined), joined).checkpoint()
+        # What is joined so far is the same as each document's link to its label, which takes fewer steps to follow.
+        joined, first = labels.select(F.col("node").alias("a"), F.col("label").alias("b")), False
     grouped = (
         sketches.select("doc_id", "row_hash", "node")
         .join(labels, on="node", how="left")
