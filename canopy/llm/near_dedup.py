@@ -16,8 +16,11 @@ Sketch, band, verify, connect:
 4. Documents linked by checked pairs, directly or through others, form a class.
 5. Neighbours do not cover a bucket of more documents. Many edited copies of one text may
    each resemble that text but not each other. So where a bucket holds several classes, its
-   documents are also checked against the best linked document of the others, round after
-   round until a round finds no further link.
+   documents are first checked against the best linked documents of the others, which joins
+   most of what belongs together.
+6. The documents of buckets that still hold several classes are searched exactly. Ordered
+   from rare to common, two similar shingle sets share one of their first shingles, and
+   enough is left after it in both. Only pairs of different classes are looked at.
 
 Documents with the same shingles are one node throughout, so copies never form pairs.
 """
@@ -45,8 +48,12 @@ BANDS = 20
 ROWS = 4
 #: Candidates a document gets in each bucket: so many documents before it.
 NEIGHBOURS = 2
-#: Best linked documents of other classes that a document is checked against in a round.
+#: Best linked documents of other classes that a document is checked against before the exact search.
 HUBS = 4
+#: Counters that tell rare shingles from common ones; shingles that share one only cost time.
+COUNTERS = 1 << 18
+#: Documents with one shingle that a task compares with all others that have it.
+COMPARED_TOGETHER = 1_000
 
 _WORD = r"[^\x20\x09-\x0D]"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -203,6 +210,57 @@ def hub_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, tried: D
     return met.withColumn("_place", place).where(F.col("_place") <= hubs).select("a", "b").distinct()
 
 
+def _first_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``shingle, node, label, size, rest``: the rarest shingles of every set, one of which any similar set shares.
+
+    ``rest`` is how many of the set's shingles come from this one on.
+    """
+    slot = F.explode("shingles").alias("shingle")
+    counted = sets.select(slot).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("slot")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            size = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+            row, shingle = np.repeat(np.arange(len(size)), size), lists.flatten().to_numpy()
+            order = np.lexsort((shingle, common[shingle % COUNTERS], row))
+            rest = size[row] - (np.arange(len(row)) - (np.cumsum(size) - size)[row])
+            first = np.flatnonzero(rest >= similarity * size[row] - 1e-6)
+            at = pa.array(row[first])
+            columns = [pa.array(shingle[order[first]]), batch.column("node").take(at), batch.column("label").take(at)]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(size[row[first]]), pa.array(rest[first])], names=["shingle", "node", "label", "size", "rest"]
+            )
+
+    return sets.select("node", "label", "shingles").mapInArrow(run, "shingle long, node binary, label binary, size long, rest long")
+
+
+def remaining_pairs(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs ``a, b`` of nodes with different labels, among them every pair that is similar.
+
+    ``sets`` has ``node, label, shingles``. Of the nodes with a shingle, those outside its
+    largest class are compared with all others, in parts if they are many.
+    """
+    entries = _first_shingles(sets, similarity).checkpoint()
+    held = entries.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
+    shared = (
+        held.groupBy("shingle")
+        .agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
+        .where(F.col("n") > F.col("most.n"))
+        .select("shingle", F.col("most.label").alias("largest"), F.ceil((F.col("n") - F.col("most.n")) / COMPARED_TOGETHER).alias("parts"))
+    )
+    placed = entries.join(shared, on="shingle")
+    one = placed.where(F.col("label") != F.col("largest")).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    other = placed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    x, y = one.alias("x"), other.alias("y")
+    once = (F.col("y.label") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    enough = F.least("x.rest", "y.rest") * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size")) - 1e-6
+    met = x.join(y, on=(F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") == F.col("y.part")) & (F.col("x.label") != F.col("y.label")) & once & enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def centres(links: DataFrame) -> DataFrame:
     """For every linked ``node``, as ``label``, the one with the most links among itself and those it is linked to."""
     ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "near")
@@ -255,26 +313,27 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str =
         .checkpoint()
     )
 
+    def sets_of(some: DataFrame) -> DataFrame:
+        return shingles_of(docs, nodes.select("node", "row_hash").join(some, on="node"), id_col, text)
+
     def checked(pairs: DataFrame) -> DataFrame:
-        named = nodes.select("node", "row_hash").join(_ends(pairs).distinct(), on="node")
-        return similar_pairs(pairs, shingles_of(docs, named, id_col, text), similarity).checkpoint()
+        return similar_pairs(pairs, sets_of(_ends(pairs).distinct()), similarity).checkpoint()
 
     tried = neighbours.where("bucket IS NULL").select("a", "b")
-    links = joined = checked(tried)
-    # Centres tell most classes apart at the cost of one aggregation; real classes follow from the second round on.
-    labels = centres(links).checkpoint()
-    first = True
-    while True:
-        further = hub_pairs(members, links, labels, tried).checkpoint()
-        if not first and further.isEmpty():
-            break
-        found = checked(further)
-        if not first and found.isEmpty():
-            break
-        links, tried, joined = links.union(found), tried.union(further), joined.union(found)
-        labels = connected_components(_ends(joined), joined).checkpoint()
-        # What is joined so far is the same as each document's link to its label, which takes fewer steps to follow.
-        joined, first = labels.select(F.col("node").alias("a"), F.col("label").alias("b")), False
+    links = checked(tried)
+    # Centres tell most classes apart at the cost of one aggregation.
+    links = links.union(checked(hub_pairs(members, links, centres(links).checkpoint(), tried).checkpoint()))
+    labels = connected_components(_ends(links), links).checkpoint()
+    placed = members.join(labels, on="node", how="left").withColumn("label", F.coalesce("label", "node"))
+    several = placed.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low != _high").select("bucket")
+    apart = placed.join(several, on="bucket", how="left_semi").select("node", "label").distinct().checkpoint()
+    if not apart.isEmpty():
+        sets = sets_of(apart.select("node")).join(apart, on="node").checkpoint()
+        found = similar_pairs(remaining_pairs(sets, similarity), sets, similarity).checkpoint()
+        if not found.isEmpty():
+            # What is joined so far is the same as each document's link to its label, which takes fewer steps to follow.
+            joined = labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(found)
+            labels = connected_components(_ends(joined), joined).checkpoint()
     grouped = (
         sketches.select("doc_id", "row_hash", "node")
         .join(labels, on="node", how="left")

@@ -97,6 +97,18 @@ def test_copies_that_only_resemble_their_original_form_one_class(spark):
     assert {r.class_id for r in near_duplicate_classes(docs).select("class_id").distinct().collect()} == {0}
 
 
+def test_pairs_are_found_among_many_documents_with_one_template(spark):
+    template = [f"{a}{b}" for a in WORDS[:16] for b in WORDS[:16]]
+    own = lambda name, n: [f"{name}w{k}" for k in range(n)]
+    texts = [template + own(f"p{i // 2}", 13) + own(f"d{i}", 29) for i in range(400)]
+    sets = [_shingles(" ".join(t)) for t in texts]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert alike(0, 1) > 0.8 > alike(1, 2)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
