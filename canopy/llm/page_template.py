@@ -48,36 +48,56 @@ ENDS_P = frozenset(
 #: Elements that end an open element of the kinds named.
 ENDS_OWN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
-#: Words in class and id names of what is not the article.
-_BESIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|login|masthead|menu|modal"
-    r"|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|signup|skip|social|sponsor\w*"
-    r"|subscri\w+|tags?|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+#: Class and id names of what is not the article. All words of a name have to fit: "site-footer" does, "has-sidebar" and "tag-politics" do not.
+_BESIDE_WORD = (
+    r"(?:ads?|advert[a-z\d]*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|login|masthead|menu|modal"
+    r"|nav[a-z\d]*|newsletter|notice|pagination|popup|promo[a-z\d]*|related|repl(?:y|ies)|share|sharing|sidebar|signup|skip|social|sponsor[a-z\d]*"
+    r"|subscri[a-z\d]+|tags?|toolbar|widget)"
 )
+_PLAIN_WORD = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|items?|left|links?|lists?|main|media|outer|overlay"
+    r"|page|panel|posts?|primary|right|secondary|section|site|slot|stories|top|unit|wrap|wrapper|\d+)"
+)
+_BESIDE_NAME = re.compile(rf"(?<!\S)(?:{_PLAIN_WORD}[_-]+)*{_BESIDE_WORD}(?:[_-]+(?:{_BESIDE_WORD}|{_PLAIN_WORD}))*(?!\S)", re.I)
 _SPACE = re.compile(r"\s+")
 
 
 class _Page(HTMLParser):
-    """Collects text blocks, each with the path of elements around it, and all element paths."""
+    """Collects text blocks, each with the path of elements around it, and all element paths.
+
+    An element with a telling name is left out unless it holds the page's first article or
+    main element, which is only known later: text is kept with the named elements around it
+    until the page ends. Later articles may be comments or teasers and save nothing.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # element, its path, whether it is left out
+        #: Element, its path, whether it is left out, and the numbers of the named elements it is in.
+        self.open: list[tuple[str, str, bool, frozenset[int]]] = []
         self.tokens: dict[str, int] = {}
         self.blocks: list[tuple[str, bool, str]] = []  # path, inside an article, text
-        self._text: list[str] = []
-        self._at = ("", False)
+        self._named = 0
+        self._saved: set[int] = set()
+        self._met: set[str] = set()
+        self._text: list[tuple[str, bool, str, frozenset[int]]] = []  # as a block, and the named elements around
+        self._read: list[list[tuple[str, bool, str, frozenset[int]]]] = []
         self.feed(html)
         self.close()
         self._end_block()
+        for pieces in self._read:
+            kept = [p for p in pieces if p[3] <= self._saved]
+            if text := _SPACE.sub(" ", "".join(p[2] for p in kept)).strip():
+                self.blocks.append((*kept[0][:2], text))
 
     def _end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self._text)).strip()
-        if text:
-            self.blocks.append((*self._at, text))
+        if self._text:
+            self._read.append(self._text)
         self._text = []
 
+    def _add_text(self, text: str) -> None:
+        _, path, _, named = self.open[-1] if self.open else ("", "", False, frozenset())
+        self._text.append((path, any(e[0] in ("article", "main") for e in self.open), text, named))
+
     def _close_down_to(self, k: int) -> None:
         if any(e[0] not in INLINE for e in self.open[k:]):
             self._end_block()
@@ -96,17 +116,24 @@ class _Page(HTMLParser):
             elif self.open[k][0] in ("ul", "ol", "dl", "table", "select"):
                 break
         names = " ".join(v or "" for a, v in attrs if a in ("class", "id", "role"))
-        above = self.open[-1] if self.open else ("", "", False)
+        above = self.open[-1] if self.open else ("", "", False, frozenset())
         path = above[1] if tag in INLINE else f"{above[1]}/{tag}.{names}" if names else f"{above[1]}/{tag}"
         inside = any(e[0] in ("article", "main") for e in self.open)
         page_header = tag == "header" and not inside
-        out = above[2] or tag in UNREAD or tag in BESIDE or page_header or bool(names and tag not in ("html", "body", "main") and _BESIDE_NAME.search(names))
+        out = above[2] or tag in UNREAD or tag in BESIDE or page_header
+        named = above[3]
+        if names and tag not in ("html", "body", "main", "article") and _BESIDE_NAME.search(names):
+            self._named += 1
+            named = named | {self._named}
+        if tag in ("article", "main") and not out and tag not in self._met:
+            self._met.add(tag)
+            self._saved |= named
         if tag not in INLINE:
             self.tokens[path] = self.tokens.get(path, 0) + 1
         if tag == "br":
-            self._text.append(" ")
+            self._add_text(" ")
         if tag not in VOID:
-            self.open.append((tag, path, out))
+            self.open.append((tag, path, out, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -117,12 +144,8 @@ class _Page(HTMLParser):
             self._close_down_to(k)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][2]:
-            return
-        if not self._text:
-            inside = any(e[0] in ("article", "main") for e in self.open)
-            self._at = (self.open[-1][1] if self.open else "", inside)
-        self._text.append(data)
+        if not (self.open and self.open[-1][2]):
+            self._add_text(data)
 
 
 def _text_token(path: str, text: str) -> str:

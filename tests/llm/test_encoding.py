@@ -137,3 +137,16 @@ def test_pages(spark):
         assert not i % 2 or got[url] == f"Head {i}\n\nFish {i} & chips, twice\n\nShared line {i}"
     assert (got[None], got["https://a.org/x"], got["http://b.org"]) == ("", "", "Alone")
     assert extract_main_text(pages.limit(0), ["url"]).count() == 0
+
+
+def test_class_names_do_not_cost_a_page_its_article(spark):
+    # Pages made up for the test.
+    pages = [
+        '<div class="content-sidebar-wrap"><article class="post tag-politics"><p>Text.</p></article></div>',
+        '<div class="widget"><article class="share"><p>Text.</p><div class="has-sidebar"><p>More.</p></div></article></div>',
+        '<main><article>Text.</article><div id="comments"><article class="comment-body">Nice!</article></div></main>',
+        '<div class="content has-sidebar"><p>Text.</p></div><div class="site-footer">Imprint</div>',
+    ]
+    docs = spark.createDataFrame([(i, f"http://a/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(docs, ["page_id"]).collect()}
+    assert got == {0: "Text.", 1: "Text.\n\nMore.", 2: "Text.", 3: "Text."}
