@@ -2,9 +2,12 @@
 
 Best-two-fit: a sequence is filled greedily with the longest piece that still fits. If
 room is left then, its smallest piece is taken out again when two unpacked pieces fill the
-wider gap better. Each task packs the documents it reads, some millions of tokens at a
-time, so nothing is shuffled and no task holds more than that. Pieces that would go into a
-badly filled sequence wait for the task's next documents.
+wider gap better. Each task packs its documents some millions of tokens at a time and
+never holds more than that. Pieces that would go into a badly filled sequence wait for the
+task's next documents.
+
+Documents are dealt to the tasks by chance, so that each has long and short ones to combine
+however the table is stored.
 """
 
 from __future__ import annotations
@@ -116,7 +119,8 @@ def pack_documents(
     The pieces of a sequence are consecutive rows in the order of ``offset``, without gaps.
     Repeated or missing document ids do not matter.
     """
-    source = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text}`").alias("_packed_text"))
+    dealt = docs.repartition(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`")))
+    source = dealt.select(F.col(f"`{id_col}`"), F.col(f"`{text}`").alias("_packed_text"))
     schema = source.select(f"`{id_col}`").schema
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("token_ids", "binary"), ("sequence_id", "long"), ("offset", "long")):
         schema = schema.add(name, kind)

@@ -66,6 +66,12 @@ def test_packed_pieces_hold_every_token_once(spark, definition, want):
     assert pack_documents(docs.limit(0), definition).count() == 0
 
 
+def test_tables_stored_by_length_are_packed_as_well_as_mixed_ones(spark, definition):
+    docs = spark.range(0, 400, 1, 2).selectExpr("id AS doc_id", "repeat('w ', IF(id < 200, 38, 24)) AS text")
+    rows = pack_documents(docs, definition, size=64).collect()
+    assert sum(r.length for r in rows) > 0.95 * 64 * len({r.sequence_id for r in rows})
+
+
 def test_token_files_round_trip(spark, definition, want, tmp_path):
     docs = spark.createDataFrame([(9 - i if i else None, t) for i, t in enumerate(ODD)], "doc_id long, text string")
     path = f"file://{tmp_path}/tokens"
