@@ -7,7 +7,8 @@ never holds more than that. Pieces that would go into a badly filled sequence wa
 task's next documents.
 
 Documents are dealt to the tasks by chance, so that each has long and short ones to combine
-however the table is stored.
+however the table is stored. Documents with an order of their own are packed in consecutive
+stretches of it instead, and the sequences are numbered in that order.
 """
 
 from __future__ import annotations
@@ -110,6 +111,7 @@ def pack_documents(
     text: str = "text",
     size: int = SEQUENCE,
     end: int = END_OF_DOCUMENT,
+    order: str | None = None,
 ) -> DataFrame:
     """One row per piece: ``id_col, piece, start, length, token_ids, sequence_id, offset``.
 
@@ -117,9 +119,11 @@ def pack_documents(
     null text is empty. Documents longer than ``size`` are cut into pieces of that length,
     the last of which may be shorter. ``token_ids`` holds little-endian unsigned 32-bit ids.
     The pieces of a sequence are consecutive rows in the order of ``offset``, without gaps.
-    Repeated or missing document ids do not matter.
+    Repeated or missing document ids do not matter. With ``order``, a column of ``docs``,
+    the sequences follow it, each by its longest piece. Inside a stretch
+    the order holds roughly, and pieces that fit badly wait for a later one.
     """
-    dealt = docs.repartition(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`")))
+    dealt = docs.orderBy(F.col(f"`{order}`")) if order else docs.repartition(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`")))
     source = dealt.select(F.col(f"`{id_col}`"), F.col(f"`{text}`").alias("_packed_text"))
     schema = source.select(f"`{id_col}`").schema
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("token_ids", "binary"), ("sequence_id", "long"), ("offset", "long")):
@@ -132,7 +136,8 @@ def pack_documents(
 
         def packed(least: int) -> Iterator[pa.RecordBatch]:
             nonlocal waiting, sequence
-            groups = best_two_fit(waiting.length, size, least)
+            # The first piece of a group is its longest.
+            groups = sorted(best_two_fit(waiting.length, size, least), key=lambda g: g[0])
             chosen = np.fromiter((p for g in groups for p in g), np.int64)
             out = waiting.take(chosen)
             sizes = np.fromiter(map(len, groups), np.int64, len(groups))

@@ -13,7 +13,7 @@ from canopy.llm.exact_dedup import drop_copies
 from canopy.llm.line_rules import clean_documents
 from canopy.llm.near_dedup import drop_near_duplicates
 from canopy.llm.sequence_packing import TOKENIZER, pack_documents
-from canopy.llm.source_mix import mix_sources
+from canopy.llm.source_mix import mixed_positions
 from canopy.llm.tokens import tokenizer_definition
 from canopy.session import new_output_dir
 from canopy.sources.tables import read_table
@@ -35,13 +35,16 @@ def deduplicate_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put the documents into an order that holds each source at its target weight."""
-    return mix_sources(docs)
+    """Give each document its place in an order that holds each source at its target weight.
+
+    The place is a column, since files are not read again in the order they were written in.
+    """
+    return mixed_positions(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return pack_documents(docs, tokenizer_definition(TOKENIZER))
+    """Tokenize the documents and pack them into training sequences that follow the mixed order."""
+    return pack_documents(docs, tokenizer_definition(TOKENIZER), order="mix_position")
 
 
 STAGES = [

@@ -72,6 +72,13 @@ def test_tables_stored_by_length_are_packed_as_well_as_mixed_ones(spark, definit
     assert sum(r.length for r in rows) > 0.95 * 64 * len({r.sequence_id for r in rows})
 
 
+def test_sequences_follow_the_order_of_the_documents(spark, definition, tmp_path):
+    docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "repeat('w ', 20) AS text", "(id * 7) % 400 AS place")
+    docs.write.parquet(str(tmp_path / "docs"))
+    rows = pack_documents(spark.read.parquet(str(tmp_path / "docs")), definition, size=64, order="place").collect()
+    assert [r.doc_id * 7 % 400 for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset))] == list(range(400))
+
+
 def test_token_files_round_trip(spark, definition, want, tmp_path):
     docs = spark.createDataFrame([(9 - i if i else None, t) for i, t in enumerate(ODD)], "doc_id long, text string")
     path = f"file://{tmp_path}/tokens"
