@@ -5,10 +5,10 @@ hold no credentials. A principal holds a permission on a resource when a grant o
 role carrying that permission names the principal (or ``allUsers``) on the resource
 or one of its ancestors (project above dataset above table).
 
-Requests are the large side. Grants are expanded once into a table of effective
-``(principal, permission, resource)`` triples; each request asks a fixed, small
-number of questions of that table through one equi-join, and answers are folded back
-per request with ordinary aggregates.
+Requests are the large side, but they differ in few respects that matter for access:
+who asks, for which project and table, and in which way. Each distinct combination of
+these is decided once, against a table of effective ``(principal, permission,
+resource)`` triples expanded from the grants, and requests look their combination up.
 """
 
 from __future__ import annotations
@@ -44,14 +44,7 @@ def normalized_mode(identity_mode: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_replace(identity_mode, r"^\s+|\s+$", "")), F.lit("adc"))
 
 
-def effective_principal(requests: DataFrame) -> DataFrame:
-    """The identity each request ran as, or the configuration error that stopped it.
-
-    ``end_user`` needs a bearer token, ``impersonate`` needs a target account; any other
-    mode, misspellings included, runs as the runtime account. The separate credentials
-    field never changes who reads the data.
-    """
-    one = requests.dropDuplicates(["request_id"])
+def _with_principal(requests: DataFrame) -> DataFrame:
     mode = normalized_mode(F.col("identity_mode"))
     bearer = F.coalesce(F.col("has_bearer"), F.lit(False))
     target_ok = F.coalesce(F.col("target_sa") != "", F.lit(False))
@@ -63,7 +56,17 @@ def effective_principal(requests: DataFrame) -> DataFrame:
     error = F.when((mode == "end_user") & ~bearer, F.lit("missing_bearer")).when(
         (mode == "impersonate") & ~target_ok, F.lit("missing_target")
     )
-    return one.select("*", mode.alias("mode"), principal.alias("principal"), error.alias("error"))
+    return requests.select("*", mode.alias("mode"), principal.alias("principal"), error.alias("error"))
+
+
+def effective_principal(requests: DataFrame) -> DataFrame:
+    """The identity each request ran as, or the configuration error that stopped it.
+
+    ``end_user`` needs a bearer token, ``impersonate`` needs a target account; any other
+    mode, misspellings included, runs as the runtime account. The separate credentials
+    field never changes who reads the data.
+    """
+    return _with_principal(requests.dropDuplicates(["request_id"]))
 
 
 def effective_permissions(grants: DataFrame, roles: DataFrame) -> DataFrame:
@@ -76,15 +79,6 @@ def effective_permissions(grants: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
-def _check(plane: str, principal: Column, permission: Column | str, resources: Column) -> Column:
-    return F.struct(
-        F.lit(plane).alias("plane"),
-        principal.alias("principal"),
-        (F.lit(permission) if isinstance(permission, str) else permission).alias("permission"),
-        resources.alias("resources"),
-    )
-
-
 def _resource_key(permission: Column, resource: Column) -> Column:
     """The resource as checks name it: token permissions key on the target account alone."""
     return F.when(
@@ -93,75 +87,81 @@ def _resource_key(permission: Column, resource: Column) -> Column:
     ).otherwise(resource)
 
 
-def access_decisions(requests: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
-    """Agent access, data access and (when impersonating) token access of each request's principal.
+#: What a request's access depends on. None of these is null once there is a principal.
+ACCESS_CASE = ["principal", "project", "table", "chat", "converses", "impersonator"]
 
-    One pass over the requests: every required permission becomes one check row per
-    candidate principal (the principal and ``allUsers``) and candidate resource (the
-    resource and its ancestors; for the token check, the target account); a single
-    equi-join against the effective permissions answers them all, and the answers are
-    folded back per request after one shuffle on ``request_id``.
-    """
-    ep = effective_principal(requests).where(F.col("principal").isNotNull())
-    project = F.concat(F.lit("projects/"), F.col("billing_project"))
-    table = table_resource(F.col("table_ref"))
-    p = F.col("principal")
-    impersonating = F.col("mode") == "impersonate"
-    agent_perm = F.when(F.col("context_mode") == "inline", F.lit(PERM_INLINE_CHAT)).otherwise(F.lit(PERM_AGENT_CHAT))
-    proj_res = F.array(project)
-    checks = F.array(
-        _check("agent", p, agent_perm, proj_res),
-        F.when(F.col("context_mode") == "conversation", _check("agent", p, PERM_CONVERSATION, proj_res)),
-        _check("data", p, PERM_JOBS_CREATE, proj_res),
-        F.when(table.isNotNull(), _check("data", p, PERM_TABLES_GET, resource_ancestors(table))),
-        F.when(table.isNotNull(), _check("data", p, PERM_TABLES_GET_DATA, resource_ancestors(table))),
-        F.when(
-            impersonating,
-            _check(
-                "token",
-                F.concat(F.lit("serviceAccount:"), F.col("runtime_sa")),
-                PERM_GET_TOKEN,
-                F.array(F.concat(F.lit("serviceAccounts/"), F.col("target_sa"))),
-            ),
-        ),
-    )
-    req = ep.select(
+
+def _with_access_case(requests: DataFrame) -> DataFrame:
+    """Requests with a principal and the columns of ``ACCESS_CASE``; what does not apply is empty."""
+    impersonator = F.when(F.col("mode") == "impersonate", F.concat(F.lit("serviceAccount:"), F.coalesce("runtime_sa", F.lit(""))))
+    return _with_principal(requests).where(F.col("principal").isNotNull()).select(
         "request_id",
         "principal",
-        impersonating.alias("_imp"),
-        table.isNotNull().alias("_table_ok"),
-        F.when(F.col("context_mode") == "conversation", 2).otherwise(1).alias("_need_agent"),
-        F.posexplode(F.filter(checks, lambda c: c.isNotNull())).alias("_ci", "_c"),
-    )
-    exploded = req.select(
-        "request_id", "principal", "_imp", "_table_ok", "_need_agent", "_ci",
-        F.col("_c")["plane"].alias("plane"),
-        F.col("_c")["permission"].alias("permission"),
-        F.explode(F.array(F.col("_c")["principal"], F.lit("allUsers"))).alias("_who"),
-        F.explode(F.col("_c")["resources"]).alias("_res"),
+        F.concat(F.lit("projects/"), F.coalesce("billing_project", F.lit(""))).alias("project"),
+        F.coalesce(table_resource(F.col("table_ref")), F.lit("")).alias("table"),
+        F.when(F.col("context_mode") == "inline", F.lit(PERM_INLINE_CHAT)).otherwise(F.lit(PERM_AGENT_CHAT)).alias("chat"),
+        F.coalesce(F.col("context_mode") == "conversation", F.lit(False)).alias("converses"),
+        F.coalesce(impersonator, F.lit("")).alias("impersonator"),
     )
-    perms = effective_permissions(grants, roles).select(
-        F.col("principal").alias("_who"), "permission", _resource_key(F.col("permission"), F.col("resource")).alias("_res")
-    ).distinct().withColumn("_held", F.lit(True))
-    answered = exploded.join(perms, on=["_who", "permission", "_res"], how="left").repartition("request_id")
-    # Principal and flags depend on the request alone; grouping by them (rather than
-    # taking first()) keeps both folds hash aggregates on the request's partitioning.
-    req_cols = ["request_id", "principal", "_imp", "_table_ok", "_need_agent"]
-    per_check = answered.groupBy(*req_cols, "_ci", "plane").agg(
-        F.bool_or(F.coalesce(F.col("_held"), F.lit(False))).alias("_ok"),
+
+
+def needed_permissions(cases: DataFrame) -> DataFrame:
+    """One row per permission that an access case needs: ``plane, holder, permission, resource`` beside the case.
+
+    ``resource`` is what the permission is used on; holding it on an ancestor is enough.
+    """
+    def need(plane: str, holder: str, permission: Column | str, resource: Column | str) -> Column:
+        return F.struct(
+            F.lit(plane).alias("plane"),
+            F.col(holder).alias("holder"),
+            (F.lit(permission) if isinstance(permission, str) else permission).alias("permission"),
+            (F.col(resource) if isinstance(resource, str) else resource).alias("resource"),
+        )
+
+    on_table, target = F.col("table") != "", F.substring_index("principal", "serviceAccount:", -1)
+    needs = F.array(
+        need("agent", "principal", F.col("chat"), "project"),
+        F.when(F.col("converses"), need("agent", "principal", PERM_CONVERSATION, "project")),
+        need("data", "principal", PERM_JOBS_CREATE, "project"),
+        F.when(on_table, need("data", "principal", PERM_TABLES_GET, "table")),
+        F.when(on_table, need("data", "principal", PERM_TABLES_GET_DATA, "table")),
+        F.when(F.col("impersonator") != "", need("token", "impersonator", PERM_GET_TOKEN, F.concat(F.lit("serviceAccounts/"), target))),
     )
-    per_req = per_check.groupBy(*req_cols).agg(
-        F.count_if((F.col("plane") == "agent") & F.col("_ok")).alias("_agent_held"),
-        F.count_if((F.col("plane") == "data") & F.col("_ok")).alias("_data_held"),
-        F.bool_or((F.col("plane") == "token") & F.col("_ok")).alias("_token_held"),
+    return cases.select(*ACCESS_CASE, F.inline(F.array_compact(needs)))
+
+
+def permissions_held(needed: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """``needed`` with ``held``: whether the holder or ``allUsers`` has the permission on the resource or an ancestor."""
+    given = effective_permissions(grants, roles).select(
+        F.col("principal").alias("_who"), "permission", _resource_key(F.col("permission"), F.col("resource")).alias("_on")
+    ).distinct().withColumn("_given", F.lit(True))
+    asked = needed.withColumn("_who", F.explode(F.array("holder", F.lit("allUsers")))).withColumn("_on", F.explode(resource_ancestors(F.col("resource"))))
+    answered = asked.join(given, on=["_who", "permission", "_on"], how="left")
+    return answered.groupBy(*needed.columns).agg(F.bool_or(F.coalesce("_given", F.lit(False))).alias("held"))
+
+
+def decide_access(cases: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """The decision table: ``agent_ok``, ``data_ok``, ``token_ok`` and ``allowed`` of every distinct access case."""
+    held = permissions_held(needed_permissions(cases.select(*ACCESS_CASE).distinct()), grants, roles)
+
+    def all_held(plane: str) -> Column:
+        return F.bool_and(F.when(F.col("plane") == plane, F.col("held")))
+
+    decided = held.groupBy(*ACCESS_CASE).agg(
+        all_held("agent").alias("agent_ok"), (all_held("data") & (F.col("table") != "")).alias("data_ok"), all_held("token").alias("token_ok")
     )
-    agent_ok = F.col("_agent_held") == F.col("_need_agent")
-    data_ok = F.col("_table_ok") & (F.col("_data_held") == 3)
-    token_ok = F.when(F.col("_imp"), F.col("_token_held"))
-    allowed = agent_ok & data_ok & F.coalesce(token_ok, F.lit(True))
-    return per_req.select(
-        "request_id", "principal", agent_ok.alias("agent_ok"), data_ok.alias("data_ok"), token_ok.alias("token_ok"),
-        allowed.alias("allowed"),
+    return decided.withColumn("allowed", F.col("agent_ok") & F.col("data_ok") & F.coalesce("token_ok", F.lit(True)))
+
+
+def access_decisions(requests: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """Agent access, data access and (when impersonating) token access of each request's principal.
+
+    Permissions are looked up per distinct access case, whatever number of requests share
+    it; the requests themselves are only joined to the finished decisions.
+    """
+    decisions = decide_access(_with_access_case(requests), grants, roles)
+    return _with_access_case(requests.dropDuplicates(["request_id"])).join(decisions, on=ACCESS_CASE).select(
+        "request_id", "principal", "agent_ok", "data_ok", "token_ok", "allowed"
     )
 
 
@@ -250,52 +250,39 @@ TOKEN_CREATOR_ROLE = "roles/iam.serviceAccountTokenCreator"
 
 
 def missing_grants(deployments: DataFrame, grants: DataFrame) -> DataFrame:
-    """Grants each deployment needs and lacks: data-principal roles, invoker, token creator."""
+    """Grants each deployment needs and lacks: data-principal roles, invoker, token creator.
+
+    The data is read by the target account when impersonating, by the invoker in end-user
+    mode, and else by the runtime account. If that account is not given, one row with nulls
+    stands for all grants that depend on it. A token-creator grant counts on the target
+    account in any project and is reported under the deployment's own.
+    """
     d = deployments.dropDuplicates(["service"])
     mode = normalized_mode(F.col("identity_mode"))
-    imp = mode == "impersonate"
-    data_principal = F.when(imp, F.concat(F.lit("serviceAccount:"), F.col("target_sa"))).otherwise(
-        F.concat(F.lit("serviceAccount:"), F.col("runtime_sa"))
-    )
+    target, invoker = F.nullif("target_sa", F.lit("")), F.nullif("invoker", F.lit(""))
+    account = lambda name: F.concat(F.lit("serviceAccount:"), name)
+    reader = F.when(mode == "impersonate", account(target)).when(mode == "end_user", invoker).otherwise(account(F.col("runtime_sa")))
     project = F.concat(F.lit("projects/"), F.col("project"))
-    need = F.array(
-        *[F.struct(data_principal.alias("principal"), F.lit(r).alias("role"), project.alias("resource"), F.lit(False).alias("suffix")) for r in DATA_PRINCIPAL_ROLES],
-        F.struct(
-            F.col("invoker").alias("principal"), F.lit(INVOKER_ROLE).alias("role"),
-            F.concat(project, F.lit("/services/"), F.col("service")).alias("resource"), F.lit(False).alias("suffix"),
-        ),
+
+    def grant(principal: Column, role: str | None, resource: Column) -> Column:
+        return F.struct(principal.alias("principal"), F.lit(role).cast("string").alias("role"), resource.alias("resource"))
+
+    nothing = F.lit(None).cast("string")
+    needs = F.array(
+        *[F.when(reader.isNotNull(), grant(reader, role, project)) for role in DATA_PRINCIPAL_ROLES],
+        F.when(reader.isNull(), grant(nothing, None, nothing)),
+        F.when(invoker.isNotNull(), grant(invoker, INVOKER_ROLE, F.concat(project, F.lit("/services/"), F.col("service")))),
         F.when(
-            imp,
-            F.struct(
-                F.concat(F.lit("serviceAccount:"), F.col("runtime_sa")).alias("principal"), F.lit(TOKEN_CREATOR_ROLE).alias("role"),
-                F.concat(F.lit("/serviceAccounts/"), F.col("target_sa")).alias("resource"), F.lit(True).alias("suffix"),
-            ),
+            (mode == "impersonate") & target.isNotNull(),
+            grant(account(F.col("runtime_sa")), TOKEN_CREATOR_ROLE, F.concat(project, F.lit("/serviceAccounts/"), target)),
         ),
     )
-    rows = d.select("service", "project", imp.alias("_imp"), F.col("target_sa").isNull().alias("_no_target"), F.explode(need).alias("n"))
-    rows = rows.where(F.col("n").isNotNull() & F.col("n")["principal"].isNotNull()).select(
-        "service", "project", "_imp", "_no_target", "n.*"
-    )
-    rows = rows.where(~(F.col("_imp") & F.col("_no_target") & (F.col("role") != INVOKER_ROLE)))
-    g = grants.select("principal", "role", "resource").distinct()
-    exact = rows.where(~F.col("suffix")).join(g, on=["principal", "role", "resource"], how="left_anti")
-    by_suffix = rows.where(F.col("suffix")).alias("r").join(
-        g.alias("g"),
-        (F.col("r.principal") == F.col("g.principal")) & (F.col("r.role") == F.col("g.role"))
-        & F.col("g.resource").endswith(F.col("r.resource")),
-        how="left_anti",
-    )
-    no_target = d.where(normalized_mode(F.col("identity_mode")) == "impersonate").where(F.col("target_sa").isNull()).select(
-        "service", "project", F.lit(None).cast("string").alias("principal"), F.lit(None).cast("string").alias("role"),
-        F.lit(None).cast("string").alias("resource"),
-    )
-    cols = ["service", "project", "principal", "role", "resource"]
-    # A missing token-creator grant is reported on the target account under the deployment's project.
-    suffix_rows = by_suffix.select(
-        "service", "project", "principal", "role",
-        F.concat(F.lit("projects/"), F.col("project"), F.col("resource")).alias("resource"),
-    )
-    return exact.select(*cols).unionByName(suffix_rows.select(*cols)).unionByName(no_target)
+    # Token-creator grants are compared by the account alone.
+    on_account = (F.col("role") == TOKEN_CREATOR_ROLE) & F.col("resource").contains("/serviceAccounts/")
+    where = F.when(on_account, F.substring_index("resource", "/serviceAccounts/", -1)).otherwise(F.col("resource")).alias("_on")
+    needed = d.select("service", "project", F.inline(F.array_compact(needs))).select("*", where)
+    held = grants.select("principal", "role", where).distinct()
+    return needed.join(held, on=["principal", "role", "_on"], how="left_anti").select("service", "project", "principal", "role", "resource")
 
 
 def token_edges(grants: DataFrame, roles: DataFrame) -> DataFrame:

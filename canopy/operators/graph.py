@@ -23,30 +23,23 @@ def _cut(df: DataFrame) -> DataFrame:
 def shortest_reach(edges: DataFrame) -> DataFrame:
     """All ``(source, target)`` pairs joined by a path of one or more edges, with the fewest hops.
 
-    Breadth-first: each round extends only the pairs found in the previous round (the
-    frontier) by one edge and keeps pairs not seen before. A node reaching itself
-    through a cycle appears with the cycle's length.
+    Each round doubles the length of the paths known. A shortest path of more than ``n`` and
+    up to ``2n`` hops starts with one of exactly ``n`` hops, so only those are extended, by
+    any path known so far, and a chain of 1,000 nodes takes ten rounds. A round writes the
+    pairs it found and nothing else. A node reaching itself through a cycle appears with the
+    cycle's length.
     """
-    e = _cut(edges.select(F.col("src"), F.col("dst")).distinct())
-    reach = _cut(e.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("hops")))
-    frontier = reach
+    reach = _cut(edges.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("hops")).distinct())
     hops = 1
     while True:
-        hops += 1
-        step = (
-            frontier.select("source", F.col("target").alias("src"))
-            .join(e, on="src", how="inner")
-            .select("source", F.col("dst").alias("target"))
-            .distinct()
-            .join(reach, on=["source", "target"], how="left_anti")
-            .withColumn("hops", F.lit(hops))
-        )
-        step = _cut(step)
-        if step.isEmpty():
-            break
-        reach = _cut(reach.unionByName(step))
-        frontier = step
-    return reach.select("source", "target", F.col("hops").cast("int"))
+        start = reach.where(F.col("hops") == hops).select("source", F.col("target").alias("between"))
+        onward = reach.select(F.col("source").alias("between"), "target", "hops")
+        longer = start.join(onward, on="between").groupBy("source", "target").agg((F.min("hops") + hops).alias("hops"))
+        found = _cut(longer.join(reach, on=["source", "target"], how="left_anti"))
+        if found.isEmpty():
+            return reach.select("source", "target", F.col("hops").cast("int"))
+        reach = reach.unionByName(found)
+        hops *= 2
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

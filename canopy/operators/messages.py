@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from canopy.functions.names import dotted_ref
 from canopy.functions.numbers import plain_decimal_value
 from canopy.functions.sqltext import QUERY_STATS, unwrap_sql
-from canopy.functions.json import is_json, json_document
+from canopy.functions.json import is_string_member, json_document
 from canopy.functions.text import list_size, preview, py_repr
 
 MESSAGE_KEY = ["conversation_id", "seq"]
@@ -209,12 +209,10 @@ def result_summaries(log: DataFrame) -> DataFrame:
 def chart_fields(chart: Column, limit: int = 140) -> dict[str, Column]:
     """Mark, title and image size of a chart result; the request's result name."""
     result = chart["result"]
-    document = json_document(result["vega_config"])
-    spec = F.when(is_json(document, "OBJECT"), F.from_json(result["vega_config"], "map<string,string>"))
-    member = F.try_variant_get(document, "$.mark", "variant")
-    mark = F.when(is_json(member, "STRING"), F.try_variant_get(document, "$.mark", "string")).when(
-        is_json(member, "OBJECT"), F.try_variant_get(document, "$.mark.type", "string")
-    )
+    config = result["vega_config"]
+    is_object = json_document(config)["whole"] & F.ltrim(config).startswith("{")
+    spec = F.when(is_object, F.from_json(config, "map<string,string>"))
+    mark = F.when(is_string_member(config, "mark"), spec["mark"]).otherwise(F.from_json(config, "mark struct<type: string>")["mark"]["type"])
     is_result = chart["query"].isNull() & result.isNotNull()
     return {
         "chart_kind": chart_sub_kind(chart),

@@ -6,7 +6,8 @@ turn 0. Turn numbers and history sizes are running counts over a conversation in
 single window over a whole conversation: ``running_counts`` splits each conversation
 into blocks of consecutive ``seq`` values, counts inside each block with a bounded
 window, and adds the totals of earlier blocks from a small per-block table. A hot
-conversation is thus spread over many tasks.
+conversation is thus spread over many tasks. The counted messages are written once, so
+the log is read and freed of copies once, whatever is computed from them.
 
 Links inside a turn (a chart to its result, a SQL literal to an earlier result) are
 as-of lookups: both sides are put in one ordered stream per key and the latest
@@ -41,15 +42,16 @@ def running_counts(
     ``(partition, order)`` must be unique and ``order`` an integer. Rows are grouped in
     blocks of ``2**block_bits`` consecutive order values; a window counts within each
     block and the sums of all earlier blocks are joined in from a per-block table,
-    whose size is the number of blocks, not the number of rows.
+    whose size is the number of blocks, not the number of rows. ``df`` is computed once:
+    the rows with their counts inside the block are kept in the checkpoint folder.
     """
     part = list(partition)
     base = df.withColumn("_blk", F.shiftright(F.col(order), block_bits))
     for name, flag in flags.items():
         base = base.withColumn(f"_f_{name}", flag.cast("long"))
     w_in = Window.partitionBy(*part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.select("*", *[F.sum(f"_f_{n}").over(w_in).alias(f"_l_{n}") for n in flags])
-    totals = base.groupBy(*part, "_blk").agg(*[F.sum(f"_f_{n}").alias(f"_t_{n}") for n in flags])
+    local = materialize(base.select("*", *[F.sum(f"_f_{n}").over(w_in).alias(f"_l_{n}") for n in flags]))
+    totals = local.groupBy(*part, "_blk").agg(*[F.sum(f"_f_{n}").alias(f"_t_{n}") for n in flags])
     w_b = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part, "_blk", *[F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_o_{n}") for n in flags]
@@ -230,13 +232,6 @@ def history_carried(log: DataFrame) -> DataFrame:
             um()["text"].alias("_question"),
         )
     )
-    # The turn-annotated messages feed three branches; keep only those that matter and
-    # materialise them, so the log is scanned and numbered once.
-    t = materialize(
-        t.where(F.col("_sql").isNotNull() | F.col("_values").isNotNull() | F.col("is_question")).select(
-            "conversation_id", "seq", "turn", "is_question", "_sql", "_values", "_question"
-        )
-    )
     literals = t.where(F.col("_sql").isNotNull()).select(
         "conversation_id", "seq", "turn", F.posexplode(sql_string_literals("_sql")).alias("literal_index", "literal")
     )
@@ -272,31 +267,37 @@ def history_carried(log: DataFrame) -> DataFrame:
     )
 
 
-def replay_history(log: DataFrame, modes: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+#: Messages, and questions, of a conversation that one tile of a replay covers.
+TILE_BITS = 10
+
+
+def replay_history(log: DataFrame, modes: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
     """Messages sent with each question: everything up to it (client mode) or the question alone (server mode).
 
     ``modes`` maps ``request_id`` to ``mode``. The client-mode payload grows with the
-    square of a conversation's length; the output is that payload. To spread a long
-    conversation over many tasks, questions are joined to messages per block of
-    ``seq`` values: a question is replicated to every block up to its own.
+    square of a conversation's length; the output is that payload. Questions against
+    messages form a triangle, which is cut into tiles of ``2**tile_bits`` message positions
+    on each side. Every tile is a join key of its own, so no key forms more than
+    ``4**tile_bits`` pairs and a long conversation is spread over as many tasks as it needs.
     """
-    msgs = _messages(log)
+    msgs = materialize(_messages(log))
+    tile = F.shiftright("seq", tile_bits)
     questions = msgs.where("is_question").join(modes, on="request_id", how="left").select(
-        "conversation_id", "request_id", F.col("seq").alias("question_seq"),
+        "conversation_id", "request_id", F.col("seq").alias("question_seq"), tile.alias("_row"),
         F.coalesce(F.col("mode"), F.lit("client")).alias("mode"),
     )
     server = questions.where(F.col("mode") == "server").select(
         "conversation_id", "request_id", "question_seq", "mode", F.col("question_seq").alias("sent_seq"), F.lit("user").alias("sent_kind")
     )
-    client_q = questions.where(F.col("mode") != "server").withColumn(
-        "_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.shiftright(F.col("question_seq"), block_bits)))
-    )
-    sent = msgs.select(
+    first = F.lit(0).cast("bigint")
+    asked = questions.where(F.col("mode") != "server").withColumn("_column", F.explode(F.sequence(first, "_row")))
+    last = msgs.where("is_question").groupBy("conversation_id").agg(F.max(tile).alias("_last"))
+    sent = msgs.join(last, on="conversation_id").where(tile <= F.col("_last")).select(
         "conversation_id", F.col("seq").alias("sent_seq"),
         F.when(F.col("is_question"), "user").otherwise("reply").alias("sent_kind"),
-        F.shiftright(F.col("seq"), block_bits).alias("_blk"),
+        tile.alias("_column"), F.explode(F.sequence(tile, "_last")).alias("_row"),
     )
-    client = client_q.join(sent, on=["conversation_id", "_blk"], how="inner").where(F.col("sent_seq") <= F.col("question_seq"))
+    client = asked.join(sent, on=["conversation_id", "_row", "_column"]).where(F.col("sent_seq") <= F.col("question_seq"))
     cols = ["conversation_id", "request_id", "question_seq", "mode", "sent_seq", "sent_kind"]
     return client.select(*cols).unionByName(server.select(*cols))
 
@@ -315,7 +316,7 @@ def compact_history(log: DataFrame, last_turns: int | None = 3) -> DataFrame:
     turns = with_turns(msgs)
     kept = turns.where("_keep")
     if last_turns is not None:
-        top = msgs.groupBy("conversation_id").agg(F.count_if("is_question").alias("_max_turn"))
+        top = turns.groupBy("conversation_id").agg(F.max("turn").alias("_max_turn"))
         kept = kept.join(top, on="conversation_id", how="inner").where(F.col("turn") > F.col("_max_turn") - F.lit(last_turns))
     return kept.select(
         *MESSAGE_KEY, "turn", F.when(F.col("is_question"), "user").otherwise("agent").alias("role"), "text"

@@ -100,7 +100,8 @@ def request_log_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Every request has its reply in the log of its format, and every logged reply has a request.
 
     The three id sets are tagged and unioned, then folded per id in one aggregation
-    instead of two full outer joins. Rows whose status is not ``ok`` are written to a
+    instead of two full outer joins. A request without a reply format, or with one that has
+    no log, should be in neither log. Rows whose status is not ``ok`` are written to a
     quarantine table.
     """
     req = _t(spark, base, "ask_requests").select(
@@ -116,14 +117,13 @@ def request_log_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.max("_fmt").alias("reply_format"), (F.max("_r") == 1).alias("in_requests"),
         (F.max("_n") == 1).alias("in_native"), (F.max("_a") == 1).alias("in_a2a"),
     )
-    fmt = F.col("reply_format")
-    missing = ((fmt == "native") & ~F.col("in_native")) | ((fmt == "a2a") & ~F.col("in_a2a"))
-    # A request that keeps no reply but shows up in a reply log is in the wrong log.
-    wrong = fmt.isNull() & (F.col("in_native") | F.col("in_a2a"))
+    fmt = F.coalesce("reply_format", F.lit(""))
+    in_own = ((fmt == "native") & F.col("in_native")) | ((fmt == "a2a") & F.col("in_a2a"))
     status = (
         F.when(~F.col("in_requests"), "orphan_reply")
-        .when(F.coalesce(missing, F.lit(False)), "missing_reply")
-        .when(F.coalesce(wrong, F.lit(False)), "wrong_log")
+        .when(in_own, "ok")
+        .when(F.col("in_native") | F.col("in_a2a"), "wrong_log")
+        .when(fmt.isin("native", "a2a"), "missing_reply")
         .otherwise("ok")
     )
     out = agg.select("request_id", "reply_format", "in_requests", "in_native", "in_a2a", status.alias("status"))

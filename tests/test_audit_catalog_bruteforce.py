@@ -7,7 +7,10 @@ import unicodedata
 
 import pytest
 
+from canopy.operators import graph
+from canopy.operators.audit import access_decisions, missing_grants
 from canopy.plans import audit, catalog, reports
+from canopy.sources.tables import read_table
 from tests import brute_force as R
 from tests.conftest import assert_rows_equal
 
@@ -269,48 +272,110 @@ def test_resolve_context_and_coverage(spark, request, where):
     for rid in set(reqs) | native | a2a:
         fmt = reqs[rid]["reply_format"] if rid in reqs else None
         inr, inn, ina = rid in reqs, rid in native, rid in a2a
+        own = {"native": inn, "a2a": ina}.get(fmt)
         if not inr:
             st = "orphan_reply"
-        elif (fmt == "native" and not inn) or (fmt == "a2a" and not ina):
-            st = "missing_reply"
-        elif fmt is None and (inn or ina):
+        elif own:
+            st = "ok"
+        elif inn or ina:
             st = "wrong_log"
         else:
-            st = "ok"
+            st = "ok" if own is None else "missing_reply"
         cov.append((rid, fmt, inr, inn, ina, st))
     assert_rows_equal(_rows(reports.request_log_coverage(spark, base)), cov)
 
 
-@pytest.mark.parametrize("where", WHERE)
-def test_grant_gaps(spark, request, where):
-    base = request.getfixturevalue(where)
-    grants = {(g["principal"], g["role"], g["resource"]) for g in R.load(base, "iam_grants")}
-    want = []
-    seen = set()
-    for d in R.load(base, "service_deployments"):
+def _grant_gaps(deployments, grants):
+    held = {(g["principal"], g["role"], g["resource"]) for g in grants}
+    want, seen = [], set()
+    for d in deployments:
         if d["service"] in seen:
             continue
         seen.add(d["service"])
-        imp = _mode(d["identity_mode"]) == "impersonate"
-        proj = f"projects/{d['project']}"
-        if imp and d["target_sa"] is None:
-            want.append((d["service"], d["project"], None, None, None))
+        mode, proj = _mode(d["identity_mode"]), f"projects/{d['project']}"
+        reader = {"impersonate": d["target_sa"], "end_user": d["invoker"]}.get(mode, d["runtime_sa"])
+        needed = []
+        if reader:
+            reader = reader if mode == "end_user" else "serviceAccount:" + reader
+            needed += [(reader, "roles/" + role, proj) for role in ("dataanalytics.dataAgentUser", "bigquery.user", "bigquery.dataViewer")]
         else:
-            dp = "serviceAccount:" + (d["target_sa"] if imp else d["runtime_sa"])
-            for role in ("roles/dataanalytics.dataAgentUser", "roles/bigquery.user", "roles/bigquery.dataViewer"):
-                if (dp, role, proj) not in grants:
-                    want.append((d["service"], d["project"], dp, role, proj))
-            if imp:
-                rt = "serviceAccount:" + d["runtime_sa"]
-                if not any(p == rt and r == "roles/iam.serviceAccountTokenCreator" and res.endswith("/serviceAccounts/" + d["target_sa"]) for p, r, res in grants):
-                    want.append((d["service"], d["project"], rt, "roles/iam.serviceAccountTokenCreator", f"{proj}/serviceAccounts/{d['target_sa']}"))
-        if d["invoker"] is not None:
-            res = f"{proj}/services/{d['service']}"
-            if (d["invoker"], "roles/run.invoker", res) not in grants:
-                want.append((d["service"], d["project"], d["invoker"], "roles/run.invoker", res))
+            want.append((d["service"], d["project"], None, None, None))
+        if d["invoker"]:
+            needed.append((d["invoker"], "roles/run.invoker", f"{proj}/services/{d['service']}"))
+        want += [(d["service"], d["project"], *n) for n in needed if n not in held]
+        if mode == "impersonate" and d["target_sa"]:
+            role, end = "roles/iam.serviceAccountTokenCreator", f"/serviceAccounts/{d['target_sa']}"
+            runtime = "serviceAccount:" + d["runtime_sa"]
+            if not any(p == runtime and r == role and res.endswith(end) for p, r, res in held):
+                want.append((d["service"], d["project"], runtime, role, proj + end))
+    return want
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_grant_gaps(spark, request, where):
+    base = request.getfixturevalue(where)
+    want = _grant_gaps(R.load(base, "service_deployments"), R.load(base, "iam_grants"))
     assert_rows_equal(_rows(audit.deployment_grant_gaps(spark, base)), want)
 
 
+def test_grant_gaps_of_each_mode(spark):
+    # Made-up deployments: each mode with its account given, empty and missing.
+    modes = ["end_user", " End_User ", "impersonate", "adc", "other"]
+    people = ["user:a@x.org", "", None]
+    deployments = [
+        {"service": f"s{i}", "project": "p", "identity_mode": m, "runtime_sa": "run@p", "target_sa": t, "invoker": v}
+        for i, (m, t, v) in enumerate((m, t, v) for m in modes for t in ("t@p", "", None) for v in people)
+    ]
+    grants = [
+        {"principal": "user:a@x.org", "role": "roles/bigquery.user", "resource": "projects/p"},
+        {"principal": "user:a@x.org", "role": "roles/run.invoker", "resource": "projects/p/services/s0"},
+        {"principal": "serviceAccount:run@p", "role": "roles/iam.serviceAccountTokenCreator", "resource": "projects/else/serviceAccounts/t@p"},
+    ]
+    for held in (grants, grants[:2]):
+        found = missing_grants(
+            spark.createDataFrame(deployments, "service string, project string, identity_mode string, runtime_sa string, target_sa string, invoker string"),
+            spark.createDataFrame(held, "principal string, role string, resource string"),
+        )
+        assert_rows_equal(_rows(found), _grant_gaps(deployments, held))
+
+
+def test_coverage_of_replies_in_the_wrong_log(spark, tmp_path):
+    formats = {"own": "native", "other": "native", "gone": "a2a", "odd": "csv", "odd_logged": "csv", "none_logged": None}
+    tables = {
+        "ask_requests": ([(i, f) for i, f in formats.items()], "request_id string, reply_format string"),
+        "chat_messages": ([("own",), ("own",), ("odd_logged",)], "request_id string"),
+        "a2a_replies": ([("other",), ("none_logged",), ("lost",)], "request_id string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.request_id: r.status for r in reports.request_log_coverage(spark, str(tmp_path)).collect()}
+    assert got == {
+        "own": "ok", "other": "wrong_log", "gone": "missing_reply", "odd": "ok",
+        "odd_logged": "wrong_log", "none_logged": "wrong_log", "lost": "orphan_reply",
+    }
+
+
+def test_access_is_decided_per_distinct_case(spark, sf001):
+    requests, grants, roles = (read_table(spark, sf001, t) for t in ("ask_requests", "iam_grants", "role_permissions"))
+    plan = access_decisions(requests, grants, roles)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    explode = next(i for i, line in enumerate(lines) if "inline(" in line)
+    # What is exploded are the distinct cases: an aggregate of the requests lies under it.
+    assert any("+- Aggregate [" in line for line in lines[explode + 1 : explode + 4])
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    n, cuts = 150, []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(n)] + [("x", "y"), ("y", "x"), ("n7", "x")]
+    got = {(r.source, r.target): r.hops for r in graph.shortest_reach(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert len(cuts) <= 10
+    chain = {(f"n{i}", f"n{j}"): j - i for i in range(n) for j in range(i + 1, n + 1)}
+    side = {(f"n{i}", t): 7 - i + h for i in range(8) for t, h in (("x", 1), ("y", 2))}
+    assert got == chain | side | {("x", "y"): 1, ("y", "x"): 1, ("x", "x"): 2, ("y", "y"): 2}
+
+
 @pytest.mark.parametrize("where", WHERE)
 def test_answer_question_batch(spark, request, where):
     import json

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from canopy.operators.turns import asof_last, running_counts
+from canopy.operators.turns import asof_last, replay_history, running_counts
 from tests.conftest import assert_rows_equal
 
 
@@ -47,3 +47,35 @@ def test_asof_last_tiny_blocks(spark):
             if r[2]:
                 last = r[3]
     assert_rows_equal([tuple(x) for x in got.select("k", "seq", "prev").collect()], want)
+
+
+def test_running_counts_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame([("a", i, i % 3 == 0) for i in range(100)], "k string, seq long, flag boolean")
+    got = running_counts(df.mapInPandas(counted, df.schema), ["k"], "seq", {"n": F.col("flag")}, block_bits=3)
+    assert sorted((r.seq, r.n) for r in got.collect()) == [(i, i // 3 + 1) for i in range(100)]
+    assert read.value == 100
+
+
+def test_replay_in_small_tiles(spark):
+    # Made-up log: one long conversation and one that starts late and has a gap.
+    seqs = {"long": list(range(70)), "gap": [5, 6, 40, 41]}
+    rows = [(c, s, f"{c}{s // 3}", ("ask",) if s % 3 == 0 or c == "gap" and s == 40 else None) for c, all_seqs in seqs.items() for s in all_seqs]
+    log = spark.createDataFrame(rows + rows[:9], "conversation_id string, seq long, request_id string, user_message struct<text: string>")
+    log = log.withColumn("system_message", F.lit(None).cast("string"))
+    modes = spark.createDataFrame([("long3", "server"), ("long5", "client")], "request_id string, mode string")
+    asked = {(c, s): r for c, s, r, q in rows if q}
+    want = [
+        (c, r, s, "server" if r == "long3" else "client", t, "user" if (c, t) in asked else "reply")
+        for (c, s), r in asked.items()
+        for t in seqs[c]
+        if t == s or t < s and r != "long3"
+    ]
+    for bits in (2, 10):
+        assert_rows_equal([tuple(r) for r in replay_history(log, modes, tile_bits=bits).collect()], want)
