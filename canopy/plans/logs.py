@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.operators import figures
 from canopy.operators import messages as M
 from canopy.operators import turns as T
 from canopy.sources.schemas import (
@@ -48,6 +49,11 @@ def sql_messages(spark: SparkSession, base: str) -> DataFrame:
     return M.sql_messages(_log(spark, base))
 
 
+def trace_answer_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Every figure quoted in a final answer, with the result, share or question it comes from."""
+    return figures.trace_answer_figures(read_table(spark, base, "answer_messages"))
+
+
 def clean_sql_text(spark: SparkSession, base: str) -> DataFrame:
     """Runnable SQL from logged SQL text."""
     return M.clean_sql_text(_log(spark, base))

@@ -37,16 +37,21 @@ SYSTEM_MESSAGE = (
     ">"
 )
 
+# All native reply logs share one layout.
+MESSAGE_LOG = (
+    "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, "
+    f"user_message STRUCT<text: STRING>, system_message {SYSTEM_MESSAGE}"
+)
+
 TABLES: dict[str, str] = {
     "street_trees": (
         "tree_id BIGINT, species STRING, care_taker STRING, dbh STRING, legal_status STRING, "
         "address STRING, site_info STRING, plot_size STRING, latitude DOUBLE, longitude DOUBLE, "
         "plant_date TIMESTAMP, permit_notes STRING, updated_at TIMESTAMP"
     ),
-    "chat_messages": (
-        "conversation_id STRING, request_id STRING, seq BIGINT, ts TIMESTAMP, "
-        f"user_message STRUCT<text: STRING>, system_message {SYSTEM_MESSAGE}"
-    ),
+    "chat_messages": MESSAGE_LOG,
+    "drilldown_messages": MESSAGE_LOG,
+    "answer_messages": MESSAGE_LOG,
     "a2a_replies": "request_id STRING, agent STRING, received_at TIMESTAMP, body BINARY",
     "ask_requests": (
         "request_id STRING, ts TIMESTAMP, question STRING, context_mode STRING, "
