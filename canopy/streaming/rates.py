@@ -16,16 +16,7 @@ from canopy.operators import audit as G
 from canopy.plans.reports import rate_by_agent, request_agents
 from canopy.sources.schemas import MESSAGE_FLAGS
 from canopy.sources.tables import read_stream, read_table, stream_path
-from canopy.streaming.common import StreamPaths, drain, read_sink
-
-
-def _append_batches(updates: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(paths.sink)
-
-    w = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint).queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+from canopy.streaming.common import StreamPaths, append_batches, drain, read_sink
 
 
 def latest_per_key(sink: DataFrame, key: str) -> DataFrame:
@@ -51,12 +42,12 @@ def error_flag_updates(errors: DataFrame) -> DataFrame:
 
 def start_request_outcomes(errors: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Keep outcome facts per request from a stream of error records, appending changed rows to the sink."""
-    return _append_batches(error_flag_updates(errors), paths, "request_outcomes", available_now)
+    return append_batches(error_flag_updates(errors), paths, "request_outcomes", available_now)
 
 
 def start_verified_rate(messages: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Keep the verified flag per request from a stream of native messages, appending changed rows to the sink."""
-    return _append_batches(verified_updates(messages), paths, "verified_rate", available_now)
+    return append_batches(verified_updates(messages), paths, "verified_rate", available_now)
 
 
 def run_request_outcomes(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
