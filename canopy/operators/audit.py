@@ -108,7 +108,8 @@ def _with_access_case(requests: DataFrame) -> DataFrame:
 def needed_permissions(cases: DataFrame) -> DataFrame:
     """One row per permission that an access case needs: ``plane, holder, permission, resource`` beside the case.
 
-    ``resource`` is what the permission is used on; holding it on an ancestor is enough.
+    ``resource`` is what the permission is used on; holding it on an ancestor is enough. It is
+    null, and the permission can't be held, if the request names no proper table.
     """
     def need(plane: str, holder: str, permission: Column | str, resource: Column | str) -> Column:
         return F.struct(
@@ -118,13 +119,13 @@ def needed_permissions(cases: DataFrame) -> DataFrame:
             (F.col(resource) if isinstance(resource, str) else resource).alias("resource"),
         )
 
-    on_table, target = F.col("table") != "", F.substring_index("principal", "serviceAccount:", -1)
+    table, target = F.nullif("table", F.lit("")), F.substring_index("principal", "serviceAccount:", -1)
     needs = F.array(
         need("agent", "principal", F.col("chat"), "project"),
         F.when(F.col("converses"), need("agent", "principal", PERM_CONVERSATION, "project")),
         need("data", "principal", PERM_JOBS_CREATE, "project"),
-        F.when(on_table, need("data", "principal", PERM_TABLES_GET, "table")),
-        F.when(on_table, need("data", "principal", PERM_TABLES_GET_DATA, "table")),
+        need("data", "principal", PERM_TABLES_GET, table),
+        need("data", "principal", PERM_TABLES_GET_DATA, table),
         F.when(F.col("impersonator") != "", need("token", "impersonator", PERM_GET_TOKEN, F.concat(F.lit("serviceAccounts/"), target))),
     )
     return cases.select(*ACCESS_CASE, F.inline(F.array_compact(needs)))
@@ -135,7 +136,7 @@ def permissions_held(needed: DataFrame, grants: DataFrame, roles: DataFrame) ->
     given = effective_permissions(grants, roles).select(
         F.col("principal").alias("_who"), "permission", _resource_key(F.col("permission"), F.col("resource")).alias("_on")
     ).distinct().withColumn("_given", F.lit(True))
-    asked = needed.withColumn("_who", F.explode(F.array("holder", F.lit("allUsers")))).withColumn("_on", F.explode(resource_ancestors(F.col("resource"))))
+    asked = needed.withColumn("_who", F.explode(F.array("holder", F.lit("allUsers")))).withColumn("_on", F.explode_outer(resource_ancestors(F.col("resource"))))
     answered = asked.join(given, on=["_who", "permission", "_on"], how="left")
     return answered.groupBy(*needed.columns).agg(F.bool_or(F.coalesce("_given", F.lit(False))).alias("held"))
 
@@ -148,7 +149,7 @@ def decide_access(cases: DataFrame, grants: DataFrame, roles: DataFrame) -> Data
         return F.bool_and(F.when(F.col("plane") == plane, F.col("held")))
 
     decided = held.groupBy(*ACCESS_CASE).agg(
-        all_held("agent").alias("agent_ok"), (all_held("data") & (F.col("table") != "")).alias("data_ok"), all_held("token").alias("token_ok")
+        all_held("agent").alias("agent_ok"), all_held("data").alias("data_ok"), all_held("token").alias("token_ok")
     )
     return decided.withColumn("allowed", F.col("agent_ok") & F.col("data_ok") & F.coalesce("token_ok", F.lit(True)))
 
@@ -165,6 +166,48 @@ def access_decisions(requests: DataFrame, grants: DataFrame, roles: DataFrame) -
     )
 
 
+def access_fixes(requests: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """Each permission that refused requests lack: who needs it where, how many requests it blocks, and which roles grant it.
+
+    ``only_gap`` counts the requests that would be allowed once this one permission is given.
+    Requests are counted per access case first, so the permissions are looked up per case.
+    """
+    cases = _with_access_case(requests.dropDuplicates(["request_id"])).groupBy(*ACCESS_CASE).agg(F.count(F.lit(1)).alias("requests"))
+    gaps = permissions_held(needed_permissions(cases), grants, roles).where(~F.col("held"))
+    per_case = gaps.groupBy(*ACCESS_CASE).agg(F.collect_list(F.struct("holder", "permission", "resource")).alias("gaps"))
+    missing = per_case.join(cases, on=ACCESS_CASE).select("requests", F.size("gaps").alias("n"), F.inline("gaps"))
+    blocked = missing.groupBy("holder", "permission", "resource").agg(
+        F.sum("requests").alias("blocked"), F.sum(F.when(F.col("n") == 1, F.col("requests")).otherwise(0)).alias("only_gap")
+    )
+    granting = roles.groupBy("permission").agg(F.array_sort(F.collect_set("role")).alias("roles"))
+    resource = F.when(F.col("permission") == PERM_GET_TOKEN, F.concat(F.lit("/"), "resource")).otherwise(F.col("resource"))
+    return blocked.join(granting, on="permission", how="left").select(
+        F.col("holder").alias("principal"), "permission", resource.alias("resource"), "blocked", "only_gap",
+        F.coalesce("roles", F.array().cast("array<string>")).alias("roles"),
+    )
+
+
+def borrowed_access(requests: DataFrame, grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """Tables that users read through another principal but may not read themselves, with the requests that did so.
+
+    A request without a user counts as one of a user without grants of their own.
+    """
+    ran = _with_principal(requests.dropDuplicates(["request_id"])).where("principal IS NOT NULL")
+    ran = ran.select("end_user", "table_ref", "principal", "ts", table_resource(F.col("table_ref")).alias("resource")).where("resource IS NOT NULL")
+    ways = ran.groupBy("end_user", "table_ref", "principal", "resource").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    ).withColumn("user", F.coalesce("end_user", F.lit("")))
+    readers = ways.select("resource", F.explode(F.array("principal", "user")).alias("holder")).distinct().withColumn("permission", F.lit(PERM_TABLES_GET_DATA))
+    may = permissions_held(readers, grants, roles).where("held").select("resource", "holder")
+    borrowed = ways.join(may.withColumnRenamed("holder", "principal"), on=["resource", "principal"]).join(
+        may.withColumnRenamed("holder", "user"), on=["resource", "user"], how="left_anti"
+    )
+    return borrowed.groupBy("end_user", "table_ref").agg(
+        F.sum("requests").alias("requests"), F.array_sort(F.collect_set("principal")).alias("principals"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )
+
+
 def _has_marker(text: Column) -> Column:
     low = F.lower(F.coalesce(text, F.lit("")))
     return F.exists(F.array(*[F.lit(m) for m in DENIAL_MARKERS]), lambda m: low.contains(m))

@@ -28,6 +28,16 @@ def access_audit(spark: SparkSession, base: str) -> DataFrame:
     return G.access_decisions(_t(spark, base, "ask_requests"), _t(spark, base, "iam_grants"), _t(spark, base, "role_permissions"))
 
 
+def plan_access_fixes(spark: SparkSession, base: str) -> DataFrame:
+    """The permissions that refused requests lack, with the roles that grant them and the requests they block."""
+    return G.access_fixes(_t(spark, base, "ask_requests"), _t(spark, base, "iam_grants"), _t(spark, base, "role_permissions"))
+
+
+def borrowed_data_access(spark: SparkSession, base: str) -> DataFrame:
+    """Tables that users reach through a service account but may not read themselves."""
+    return G.borrowed_access(_t(spark, base, "ask_requests"), _t(spark, base, "iam_grants"), _t(spark, base, "role_permissions"))
+
+
 def classify_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per request: succeeded, denied or unexpected, by the original and the strict rule."""
     return G.classify_outcomes(_t(spark, base, "ask_requests"), _t(spark, base, "request_errors"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import figures
 from canopy.operators import messages as M
+from canopy.operators import subjects
 from canopy.operators import turns as T
 from canopy.sources.schemas import (
     MESSAGE_CHART_LINKS,
@@ -54,6 +55,11 @@ def trace_answer_figures(spark: SparkSession, base: str) -> DataFrame:
     return figures.trace_answer_figures(read_table(spark, base, "answer_messages"))
 
 
+def conversation_topic_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Turns of drill-down conversations that turn to another species than the one before."""
+    return subjects.topic_shifts(read_table(spark, base, "drilldown_messages"), read_table(spark, base, "street_trees"))
+
+
 def clean_sql_text(spark: SparkSession, base: str) -> DataFrame:
     """Runnable SQL from logged SQL text."""
     return M.clean_sql_text(_log(spark, base))
