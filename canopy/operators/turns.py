@@ -36,10 +36,11 @@ def running_counts(
     order: str,
     flags: Mapping[str, Column],
     block_bits: int = BLOCK_BITS,
+    tiebreak: str | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``flags`` per ``partition`` in ``order`` order.
 
-    ``(partition, order)`` must be unique and ``order`` an integer. Rows are grouped in
+    ``order`` must be an integer, and ``(partition, order, tiebreak)`` unique. Rows are grouped in
     blocks of ``2**block_bits`` consecutive order values; a window counts within each
     block and the sums of all earlier blocks are joined in from a per-block table,
     whose size is the number of blocks, not the number of rows. ``df`` is computed once:
@@ -49,7 +50,7 @@ def running_counts(
     base = df.withColumn("_blk", F.shiftright(F.col(order), block_bits))
     for name, flag in flags.items():
         base = base.withColumn(f"_f_{name}", flag.cast("long"))
-    w_in = Window.partitionBy(*part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_in = Window.partitionBy(*part, "_blk").orderBy(*[order, tiebreak][: 2 if tiebreak else 1]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = materialize(base.select("*", *[F.sum(f"_f_{n}").over(w_in).alias(f"_l_{n}") for n in flags]))
     totals = local.groupBy(*part, "_blk").agg(*[F.sum(f"_f_{n}").alias(f"_t_{n}") for n in flags])
     w_b = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators.ingest import ingest_trees
+from canopy.operators import answers
 from canopy.operators import audit as G
 from canopy.operators import envelopes as E
-from canopy.operators.messages import sm
+from canopy.operators.answers import answer_table
+from canopy.operators.messages import MESSAGE_KEY, one_per_message, sm, um
+from canopy.operators.turns import with_turns
 from canopy.session import new_output_dir
 from canopy.sources.schemas import MESSAGE_FLAGS
 from canopy.sources.sinks import write_snapshot
@@ -132,6 +135,49 @@ def request_log_coverage(spark: SparkSession, base: str) -> DataFrame:
     return result
 
 
+def build_answer_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table other reports start from: every request with its answer, SQL, verified flag and first error."""
+    out = answer_table(_t(spark, base, "ask_requests"), _t(spark, base, "chat_messages"), E.decode_bodies(_t(spark, base, "a2a_replies")))
+    return write_snapshot(out, new_output_dir(spark, "answer_table"))
+
+
+def followup_uptake(spark: SparkSession, base: str) -> DataFrame:
+    """How often suggested follow-up questions were what users asked next."""
+    decoded = E.decode_bodies(_t(spark, base, "a2a_replies"))
+    return answers.followup_uptake(_t(spark, base, "ask_requests"), _t(spark, base, "chat_messages"), decoded)
+
+
+#: Ways of asking in which the client sends the whole history with each question.
+RESENDING_MODES = ["inline", "agent"]
+
+
+def compare_connection_approaches(spark: SparkSession, base: str) -> DataFrame:
+    """Per way of asking: requests, replies, messages sent, verified answers, denials and seconds to the last reply."""
+    req = _t(spark, base, "ask_requests").dropDuplicates(["request_id"]).select("request_id", "context_mode", "ts")
+    matched = F.coalesce(sm()["data"]["matched_query"].isNotNull(), F.lit(False))
+    log = _t(spark, base, "chat_messages")
+    msgs = one_per_message(
+        log.select(*MESSAGE_KEY, "request_id", "ts", um().isNotNull().alias("is_question"), sm().isNotNull().alias("is_reply"), matched.alias("matched"))
+    )
+    native = with_turns(msgs).groupBy("request_id").agg(
+        F.sum(F.when(F.col("is_question"), F.col("position"))).alias("sent"), F.max(F.when(F.col("is_reply"), F.col("ts"))).alias("last_message"), F.bool_or("matched").alias("native_verified")
+    )
+    decoded = E.decode_bodies(_t(spark, base, "a2a_replies"))
+    a2a = decoded.select("request_id", "received_at").join(a2a_request_verified(decoded).select("request_id", "verified_prefix"), on="request_id")
+    codes = G.classify_outcomes(req, _t(spark, base, "request_errors")).select("request_id", "code")
+    j = req.join(native, on="request_id", how="left").join(a2a, on="request_id", how="left").join(codes, on="request_id")
+    last = F.greatest("last_message", "received_at")
+    sent = F.when(F.col("context_mode").isin(RESENDING_MODES), F.coalesce("sent", F.lit(1))).otherwise(1)
+    return j.groupBy("context_mode").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(last).alias("replied"),
+        F.sum(sent).alias("messages_sent"),
+        F.count_if(F.coalesce("native_verified", F.lit(False)) | F.coalesce("verified_prefix", F.lit(False))).alias("verified"),
+        F.count_if(F.col("code") == 3).alias("denied"),
+        F.avg((F.unix_micros(last) - F.unix_micros("ts")) / 1e6).alias("avg_seconds"),
+    )
+
+
 def agent_usage_report(spark: SparkSession, base: str) -> DataFrame:
     """Per agent: requests, distinct askers, denials and verified answers across both formats."""
     req = _t(spark, base, "ask_requests").dropDuplicates(["request_id"])
