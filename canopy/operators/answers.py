@@ -10,6 +10,7 @@ from canopy.functions.text import normalize_question
 from canopy.operators.envelopes import body_parts, envelope_conversations, reply_followups
 from canopy.operators.messages import MESSAGE_KEY, one_per_message, sm, um
 from canopy.operators.turns import with_turns
+from canopy.operators.verified import verified_examples
 
 NO_TEXTS = "array<string>"
 
@@ -73,6 +74,47 @@ def answer_table(requests: DataFrame, log: DataFrame, decoded: DataFrame) -> Dat
     )
 
 
+def generated_statements(log: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Distinct ``request_id, sql`` for the runnable SQL that agents generated, from both logs."""
+    parts = F.filter(body_parts(decoded), lambda p: p["sub_type"] == "generated_sql")
+    native = log.select("request_id", sm()["data"]["generated_sql"].alias("sql")).where("sql IS NOT NULL")
+    enveloped = decoded.where("parsed").select("request_id", F.explode(F.transform(parts, lambda p: p["text"])).alias("sql"))
+    return native.unionByName(enveloped).select("request_id", unwrap_sql("sql").alias("sql")).where("sql != ''").distinct()
+
+
+def opening_requests(log: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Distinct ``request_id`` of the requests that open a conversation, in either log."""
+    turns = with_turns(one_per_message(log.select(*MESSAGE_KEY, "request_id", um().isNotNull().alias("is_question"))))
+    native = turns.where(F.col("is_question") & (F.col("turn") == 1)).select("request_id")
+    return native.unionByName(envelope_conversations(decoded).where("turn = 1").select("request_id")).distinct()
+
+
+def query_proposals(requests: DataFrame, log: DataFrame, decoded: DataFrame, agents: DataFrame) -> DataFrame:
+    """Questions that an agent's verified queries do not cover, with the SQL most often generated for them.
+
+    ``openers`` counts the requests that opened a conversation; the SQL of the others may lean on
+    what was said before. Of equally frequent wordings or statements the smallest text is given.
+    """
+    group = ["agent", "normalized"]
+    asked = requests.where("agent IS NOT NULL").dropDuplicates(["request_id"]).select("request_id", "agent", "question", normalize_question(F.col("question")).alias("normalized"))
+    covered = verified_examples(agents).select(*group).distinct()
+    open_questions = asked.where("normalized != ''").join(covered, on=group, how="left_anti")
+    openers = opening_requests(log, decoded).withColumn("opens", F.lit(True))
+
+    def most_frequent(rows: DataFrame, text: str, n: str) -> DataFrame:
+        counts = rows.groupBy(*group, text).agg(F.count(F.lit(1)).alias("n"))
+        best = F.min(F.struct((-F.col("n")).alias("n"), text))
+        found = counts.groupBy(*group).agg(best.alias("best"), F.count(F.lit(1)).alias("variants"))
+        return found.select(*group, F.col(f"best.{text}").alias(text), (-F.col("best.n")).alias(n), "variants")
+
+    statements = most_frequent(open_questions.join(generated_statements(log, decoded), on="request_id"), "sql", "sql_requests")
+    wording = most_frequent(open_questions, "question", "n").select(*group, "question")
+    totals = open_questions.join(openers, on="request_id", how="left").groupBy(*group).agg(F.count(F.lit(1)).alias("requests"), F.count("opens").alias("openers"))
+    return statements.join(totals, on=group).join(wording, on=group).select(
+        *group, "question", "requests", "openers", F.col("sql").alias("sql_query"), "sql_requests", F.col("variants").alias("sql_variants")
+    )
+
+
 def followup_uptake(requests: DataFrame, log: DataFrame, decoded: DataFrame) -> DataFrame:
     """How often each follow-up question was suggested, and how often it was what the user asked next.
 

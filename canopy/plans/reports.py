@@ -141,6 +141,12 @@ def build_answer_table(spark: SparkSession, base: str) -> DataFrame:
     return write_snapshot(out, new_output_dir(spark, "answer_table"))
 
 
+def propose_verified_queries(spark: SparkSession, base: str) -> DataFrame:
+    """Questions worth a verified query: not covered by the agent's catalog, with the SQL most often generated for them."""
+    decoded = E.decode_bodies(_t(spark, base, "a2a_replies"))
+    return answers.query_proposals(_t(spark, base, "ask_requests"), _t(spark, base, "chat_messages"), decoded, _t(spark, base, "data_agents"))
+
+
 def followup_uptake(spark: SparkSession, base: str) -> DataFrame:
     """How often suggested follow-up questions were what users asked next."""
     decoded = E.decode_bodies(_t(spark, base, "a2a_replies"))
