@@ -124,7 +124,8 @@ def _training_rows(labelled: DataFrame) -> tuple[list[str], list[tuple[int, np.n
     share = F.lit(0.0)
     for name, n in sizes.items():
         share = F.when(F.col("lang") == name, min(1.0, each / n)).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+    # Copies of a text are drawn together; one of them is enough.
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.columns import numbered_columns
 from canopy.llm.words import split_words, spread, stable_hashes, text_slices, window_hashes
 from canopy.sources.tables import read_table
 
@@ -139,13 +140,15 @@ def judge_documents(docs: DataFrame, text: str = "text", max_lost: float = 0.5,
 def clean_documents(docs: DataFrame, text: str = "text", length: str | None = "n_chars") -> DataFrame:
     """The documents worth keeping, without their failing lines; all columns stay.
 
-    ``length``, if ``docs`` has that column, is set to the characters left.
+    ``length``, if ``docs`` has that column, is set to the characters left. Other columns may
+    have any name.
     """
-    judged = judge_documents(docs, text, with_text=True, carry=[c for c in docs.columns if c != text]).where("kept")
+    numbered, names = numbered_columns(docs)
+    judged = judge_documents(numbered, names[text], with_text=True, carry=[n for c, n in names.items() if c != text]).where("kept")
     cleaned = {text: F.col("clean_text")}
     if length in docs.columns:
         cleaned[length] = F.char_length("clean_text").cast(docs.schema[length].dataType)
-    return judged.select(*[cleaned.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    return judged.select(*[cleaned.get(c, F.col(n)).alias(c) for c, n in names.items()])
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -158,14 +158,18 @@ def sketch(docs: DataFrame, id_col: str, text: str, bands: int = BANDS, rows: in
 def neighbour_pairs(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Distinct pairs ``a, b`` of nodes that are neighbours in a sorted bucket; ``nodes`` has ``node, buckets, places``.
 
-    Rows with a ``bucket`` instead of a pair name the buckets in which some pairs are no neighbours.
+    Rows with a ``bucket`` instead of a pair name the buckets in which some pairs are no neighbours:
+    those with too many nodes, and those that may be cut by a border between two partitions.
     """
     entries = nodes.select(F.explode(F.arrays_zip("buckets", "places")).alias("e"), "node").select("e.buckets", "e.places", "node")
     ordered = entries.repartitionByRange("buckets", "places", "node").sortWithinPartitions("buckets", "places", "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        before = first = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            first = batch.column("buckets")[0].as_py() if first is None else first
             rows = pa.Table.from_batches([batch.select(["buckets", "node"])])
             rows = pa.concat_tables([before, rows]) if before is not None else rows
             rows = rows.combine_chunks()
@@ -180,6 +184,9 @@ def neighbour_pairs(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame
             none = pa.nulls(len(crowded), pa.binary())
             yield pa.RecordBatch.from_arrays([none, none, pa.array(crowded)], names=["a", "b", "bucket"])
             before = rows.slice(max(0, len(rows) - neighbours - 1))
+        if before is not None:
+            none = pa.nulls(2, pa.binary())
+            yield pa.RecordBatch.from_arrays([none, none, pa.array([first, bucket[-1]], pa.int64())], names=["a", "b", "bucket"])
 
     found = ordered.mapInArrow(run, "a binary, b binary, bucket long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bucket").distinct()

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.columns import numbered_columns
 from canopy.session import ensure_checkpoint_dir
 from canopy.sources.tables import read_table
 
@@ -203,6 +204,8 @@ def extract_main_text(pages: DataFrame, carry: list[str], url: str = "url", html
     whose address has no host form a site together.
     """
     ensure_checkpoint_dir(pages.sparkSession)
+    pages, names = numbered_columns(pages)
+    kept, carry, url, html = carry, [names[c] for c in carry], names[url], names[html]
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^\w*:?//([^/?#]+)", 1)), F.lit("")).alias("host")
     source = pages.select(*[F.col(f"`{c}`") for c in carry], host, F.col(f"`{html}`").alias("_html"))
     templates = template_texts(page_tokens(source, "_html")).checkpoint()
@@ -222,7 +225,7 @@ def extract_main_text(pages: DataFrame, carry: list[str], url: str = "url", html
                 texts.append("\n\n".join(t for p, inside, t in parsed.blocks if inside or not article and _text_token(p, t) not in template))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], names=schema.names)
 
-    return filled.mapInArrow(run, schema)
+    return filled.mapInArrow(run, schema).toDF(*kept, "text")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ selects only above the score that was precise on rows kept back from training.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Candidate spans that the trees are fitted on, and how precise a selection has to be.
 SAMPLE = 20_000
 PRECISION = 0.99
+#: Groups of digits that one number is written in at most.
+GROUPS = 6
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -86,6 +89,20 @@ def exact_spans(text: str) -> list[Span]:
     return spans
 
 
+def _stretches(text: str, groups: list[re.Match]) -> list[tuple[int, int]]:
+    """In a long run of numbers, every stretch of neighbouring groups with as many digits as a phone or card number."""
+    spans = []
+    for i, first in enumerate(groups):
+        start, digits = first.start(), 0
+        for last in groups[i : i + GROUPS]:
+            digits += last.end() - last.start()
+            if digits > 19:
+                break
+            if digits >= 9:
+                spans.append((start - (start > 0 and text[start - 1] == "("), last.end()))
+    return spans
+
+
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Overlapping spans that may be personal data in some format."""
     spans = []
@@ -93,13 +110,15 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
         start, end = m.span()
         groups = list(_DIGITS.finditer(text, start, end))
         digits = sum(g.end() - g.start() for g in groups)
-        if end - start <= 60 and len(groups) <= 6 and (digits >= 9 or len(groups) == 4):
+        if end - start <= 60 and len(groups) <= GROUPS and (digits >= 9 or len(groups) == 4):
             spans.append((start, end))
             if digits - (groups[0].end() - start) >= 9:
                 second = groups[1].start()
                 spans.append((second - (text[second - 1] == "("), end))
+        else:
+            spans += _stretches(text, groups)
     for m in _SPELT_AT.finditer(text):
-        if found := _addresses(text, m, _SPELT_DOMAIN, max(0, m.start() - 100)):
+        if found := _addresses(text, m, _SPELT_DOMAIN, 0):
             spans.append(found)
     return spans
 
@@ -139,22 +158,23 @@ class PersonalDataModel:
 
 
 def train(docs: DataFrame, text: str = "text") -> PersonalDataModel:
-    """Fit the trees on the first ``SAMPLE`` candidate spans of ``docs``."""
+    """Fit the trees on ``SAMPLE`` candidate spans of ``docs``, drawn by a hash of their text and place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 1 << 20):
                 rows = []
                 for t in part.column("text").to_pylist():
-                    exact = exact_spans(t or "")
+                    exact, text_hash = exact_spans(t or ""), zlib.crc32((t or "").encode())
                     for a, b in candidate_spans(t or ""):
                         inside = [kind for kind, s, e in exact if s <= a and b <= e]
                         across = any(a < e and s < b for _, s, e in exact)
                         if inside or not across:
-                            rows.append({"kind": inside[-1] if inside else "", "features": _features(t, a, b)})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("features", pa.list_(pa.float64()))]))
+                            draw = zlib.crc32(b"%d:%d" % (a, b), text_hash)
+                            rows.append({"draw": draw, "kind": inside[-1] if inside else "", "features": _features(t, a, b)})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([("draw", pa.int64()), ("kind", pa.string()), ("features", pa.list_(pa.float64()))]))
 
-    rows = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(run, "kind string, features array<double>").limit(SAMPLE).toArrow()
+    rows = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(run, "draw long, kind string, features array<double>").orderBy("draw", "kind", "features").limit(SAMPLE).toArrow()
     kinds = np.array(rows["kind"].to_pylist(), object)
     if not len(kinds):
         return PersonalDataModel({k: BoostedTrees(threshold=1.1) for k in KINDS})

@@ -24,6 +24,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canopy.llm.columns import numbered_columns
 from canopy.sources.tables import read_table
 
 #: Places in a round; also the most sources that can have a weight of their own.
@@ -112,9 +113,13 @@ def mixed_positions(
     weight and are mixed among themselves by chance. A null source is a source like any
     other. Within a source, rows come in the order of a hash of their id. When a source
     is used up the others go on in the proportions they have to each other; its last,
-    partly filled block leaves numbers unused.
+    partly filled block leaves numbers unused. Other columns may have any name; an earlier
+    ``mix_position`` is replaced.
     """
     spark = docs.sparkSession
+    given_columns = [c for c in docs.columns if c != "mix_position"]
+    docs, names = numbered_columns(docs.select(*[F.col(f"`{c}`") for c in given_columns]))
+    source, id_col = names[source], names[id_col]
     counts = docs.groupBy(F.col(f"`{source}`").alias("_source")).agg(F.count(F.lit(1)).alias("_rows"))
     if weights is None:
         weighed = counts.withColumn("_weight", F.sqrt("_rows"))
@@ -123,7 +128,7 @@ def mixed_positions(
         weighed = counts.join(F.broadcast(given), F.col("_source").eqNullSafe(F.col("_name")), "left").drop("_name")
     rows, total = weighed.agg(F.sum("_rows"), F.sum("_weight")).first()
     if not rows:
-        return docs.withColumn("mix_position", F.lit(None).cast("long"))
+        return docs.withColumn("mix_position", F.lit(None).cast("long")).toDF(*given_columns, "mix_position")
     # At most ROUND sources can have such a weight.
     own = weighed.where(F.col("_weight") * ROUND >= F.lit(total or 1.0)).orderBy("_source").collect()
     blocks = {i: -(-r["_rows"] // block) for i, r in enumerate(own)}
@@ -159,7 +164,8 @@ def mixed_positions(
         .withColumn("_base", F.get("bases", "_kind") + (F.col("_turn") - F.get("firsts", "_kind")) * F.get("sizes", "_kind"))
         .withColumn("_place", F.get(F.get("places", "_kind"), (F.col("_block") % F.col("share")).cast("int")))
         .withColumn("mix_position", (F.col("_base") + F.col("_place")) * block + F.col("_i") % block)
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "mix_position")
+        .select(*docs.columns, "mix_position")
+        .toDF(*given_columns, "mix_position")
     )
 
 
