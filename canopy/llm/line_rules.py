@@ -1,9 +1,10 @@
 """Line-first cleaning of documents.
 
 Every line is judged by itself: navigation (a line of separators between short entries),
-punctuation (a line buried in symbols, or a short line that ends like a menu entry and
-not like a sentence) and boilerplate (short lines with licence, cookie or subscription
-notices). Failing lines are removed, and a document that loses too much of its text is
+punctuation (a line buried in symbols) and boilerplate (licence, cookie and subscription
+notices, and lines that are only a command such as "read more"). A short line without closing
+punctuation may be a menu entry, but also a verse, an ingredient or a heading: it only fails
+as part of a menu, next to failing lines and not to text. Failing lines are removed, and a document that loses too much of its text is
 rejected as a whole. A few whole-text counts reject tiny and repetitive documents first.
 """
 
@@ -24,12 +25,15 @@ from canopy.sources.tables import read_table
 #: The line is mostly entries between these signs.
 SEPARATORS = r"[|»›•·]|\s[>/]\s"
 #: Runs of signs that prose does not hold.
-SYMBOL_RUNS = r"[#*$%&|<>=~^_\\{}]{2,}|[!?]{2,}"
-#: Short lines with one of these are notices, not content.
-BOILERPLATE = (
-    r"(?i)all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|subscribe to|sign up for"
-    r"|log ?in to|click here|read more|licen[cs]ed under|released under the|lorem ipsum|powered by|copyright (©|\(c\)|\d{4})"
+SYMBOL_RUNS = r"[#*$%&|<>=~^_\\{}]{2,}|[!?]{4,}"
+#: Lines of up to 30 words with one of these phrases are notices, not content.
+NOTICES = (
+    r"(?i)all rights reserved|enable javascript|licen[cs]ed under|released under the|lorem ipsum|copyright (©|\(c\)|\d{4})"
+    r"|(we|site|website) uses? cookies|accept (all )?cookies|cookie (policy|settings|preferences)|subscribe to our|sign up for (our|the) newsletter"
+    r"|(agree to|accept|read|see) our (terms|privacy)"
 )
+#: Lines of up to 6 words that say nothing but one of these ask for a click.
+COMMANDS = r"(?i)^\W*(click here|read more|log ?in( to .*)?|sign up|subscribe( to .*)?|privacy policy|terms of (use|service)|powered by .*)\W*$"
 #: What the last character of a sentence may be.
 SENTENCE_END = r"""[.!?…:;。！？»"'”’)\]]\s*$"""
 
@@ -49,6 +53,19 @@ def _count(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.fill_null(pc.count_substring_regex(texts, pattern), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _matches(lines: pa.Array, looked_at: np.ndarray, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(pc.if_else(pa.array(looked_at), lines, ""), pattern).to_numpy(zero_copy_only=False)
+
+
+def _beside(marked: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether the line before or after is ``marked`` and of the same row."""
+    same = row[1:] == row[:-1]
+    beside = np.zeros(len(row), bool)
+    beside[1:] |= same & marked[:-1]
+    beside[:-1] |= same & marked[1:]
+    return beside
+
+
 def _repeated_words(row: np.ndarray, code: np.ndarray, words: pa.Array, n: int) -> np.ndarray:
     """Words per row that lie in a window of five words found at least twice in the row."""
     start, h = window_hashes(row, stable_hashes(words)[code] if len(words) else np.empty(0, np.uint64), WINDOW)
@@ -86,10 +103,11 @@ def _judge(texts: pa.Array, max_lost: float) -> dict[str, pa.Array | np.ndarray]
 
     ends = pc.match_substring_regex(lines, SENTENCE_END).to_numpy(zero_copy_only=False)
     navigation = full & (_count(lines, SEPARATORS) * 4 >= np.maximum(line_words, 2))
-    punctuation = full & ((_count(lines, SYMBOL_RUNS) * 3 >= line_words) | (~ends & (line_words <= 3)))
-    short = pc.if_else(pa.array(line_words <= 30), lines, "")
-    boilerplate = full & pc.match_substring_regex(short, BOILERPLATE).to_numpy(zero_copy_only=False)
+    punctuation = full & (_count(lines, SYMBOL_RUNS) * 3 >= line_words)
+    boilerplate = full & (_matches(lines, line_words <= 30, NOTICES) | _matches(lines, line_words <= 6, COMMANDS))
     failed = navigation | punctuation | boilerplate
+    beside_failed, beside_text = _beside(failed, line_row), _beside(full & ~failed, line_row)
+    failed |= full & ~ends & (line_words <= 3) & beside_failed & ~beside_text
     lost = _per_row(line_row[failed], n, line_chars[failed])
 
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)

@@ -123,9 +123,12 @@ def pack_documents(
     the sequences follow it, each by its longest piece. Inside a stretch
     the order holds roughly, and pieces that fit badly wait for a later one.
     """
-    dealt = docs.orderBy(F.col(f"`{order}`")) if order else docs.repartition(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`")))
-    source = dealt.select(F.col(f"`{id_col}`"), F.col(f"`{text}`").alias("_packed_text"))
-    schema = source.select(f"`{id_col}`").schema
+    place = F.col(f"`{order}`") if order else F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`"))
+    source = docs.select(F.col(f"`{id_col}`").alias("_packed_id"), F.col(f"`{text}`").alias("_packed_text"), place.alias("_place"))
+    source = source.repartitionByRange("_place") if order else source.repartition("_place")
+    # A task that runs again has to see its rows in the same order, or pieces could be lost or doubled.
+    source = source.sortWithinPartitions("_place", "_packed_id").drop("_place")
+    schema = docs.select(f"`{id_col}`").schema
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("token_ids", "binary"), ("sequence_id", "long"), ("offset", "long")):
         schema = schema.add(name, kind)
 

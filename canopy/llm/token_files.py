@@ -32,6 +32,8 @@ from canopy.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+#: Bytes of token ids that a task reads at a time.
+READ_TOGETHER = 8 << 20
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY = struct.Struct("<III")
@@ -112,6 +114,12 @@ class TokenFile:
     def __len__(self) -> int:
         return len(self._table) - 1
 
+    def batches(self, most_bytes: int) -> Iterator[range]:
+        """The documents in consecutive runs of about ``most_bytes`` of ids; a longer document is a run of its own."""
+        run = np.cumsum(self._table[:-1, 1], dtype=np.int64) // most_bytes
+        edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(self)]
+        return (range(a, b) for a, b in zip(edges, edges[1:]) if b > a)
+
     @property
     def ids(self) -> pa.Array:
         """The documents' ids, in order."""
@@ -174,9 +182,9 @@ def read_token_files(files: DataFrame, path: str, id_type: str = "long", with_id
             for row in batch.to_pylist():
                 with store.open_input_file(f"{folder}/{row['name']}") as source:
                     file, start = TokenFile(source), row["start"]
-                    for first in range(0, len(file), 1000):
-                        names = file.ids.slice(first, 1000)
-                        tokens = [file.tokens(k) for k in range(first, first + len(names))]
+                    for documents in file.batches(READ_TOGETHER):
+                        names = file.ids.slice(documents.start, len(documents))
+                        tokens = [file.tokens(k) for k in documents]
                         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
                         begin = start + np.cumsum(sizes) - sizes
                         start += int(sizes.sum())

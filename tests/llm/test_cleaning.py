@@ -54,6 +54,26 @@ def test_failing_lines_go_and_clean_documents_stay(spark):
     assert clean_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Cookies for a rainy day\n200 g flour\n100 g butter\n1 egg\nSugar\nMix it all.\nRoll each cookie flat.\nBake the cookies for ten minutes.",
+        "The tide\ncomes in\nand takes\nthe names\n\nwe wrote\nin sand\nlast night",
+        "Bark: outer layer\nCrown\nall branches of a tree\nSapling\na young tree\nStump\nwhat is left after felling",
+        "What?!\nI wanted to read more about the law on cookies.\nThe privacy policy of the town was changed in May, and nobody saw it.",
+    ],
+)
+def test_recipes_poems_and_glossaries_stay_whole(spark, text):
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert [r.text for r in clean_documents(docs).collect()] == [text]
+
+
+def test_menu_entries_go_with_their_menu(spark):
+    text = f"Home | News | Contact\nSearch\n\nThe river\n{SENTENCE}\n\nWe use cookies to improve this site.\nRead more\nSettings"
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert [r.text for r in clean_documents(docs).collect()] == [f"\nThe river\n{SENTENCE}\n"]
+
+
 def _shingles(text: str | None) -> set:
     words = (text or "").split()
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
