@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.names import resource_name_parts, table_ref_parts
 from canopy.operators import catalog as K
 from canopy.operators.analytics import materialize
+from canopy.operators import rechecks as R
 from canopy.operators import verified as V
 from canopy.operators.graph import variant_groups
 from canopy.session import new_output_dir
@@ -104,6 +105,11 @@ def question_variant_groups(spark: SparkSession, base: str) -> DataFrame:
     return variant_groups(qs)
 
 
+def _query(spark: SparkSession, sql: str) -> DataFrame:
+    """Plan authored SQL as a subquery: only a query can be one; a command is a syntax error and never runs."""
+    return spark.sql(f"SELECT * FROM (\n{sql.rstrip().rstrip(';')}\n)")
+
+
 def answer_question_batch(spark: SparkSession, base: str, table: str = "street_trees") -> DataFrame:
     """Answer a table of questions from the agents' verified queries.
 
@@ -120,8 +126,7 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
     pieces = []
     for i, sql in enumerate(sorted(statements)):
         try:
-            # As a subquery, only a query can be planned; a command is a syntax error and never runs.
-            result = spark.sql(f"SELECT * FROM (\n{sql.rstrip().rstrip(';')}\n)")
+            result = _query(spark, sql)
         except (AnalysisException, ParseException) as exc:
             log.warning("verified statement %d is not a query that can be planned: %s", i, exc)
             continue
@@ -137,6 +142,25 @@ def answer_question_batch(spark: SparkSession, base: str, table: str = "street_t
     return m.join(rows, on="sql_query", how="left").select("request_id", "matched", "example_index", "sql_query", "row_json")
 
 
+def recheck_verified_answers(spark: SparkSession, base: str, table: str = "street_trees") -> DataFrame:
+    """Find verified answers that have gone stale: their logged rows next to what the SQL returns now.
+
+    Each distinct statement runs once, however many answers it gave, and its rows are kept in
+    a checkpoint. Statements come from the agents' examples only; one that is no query or
+    fails leaves its answers without a verdict.
+    """
+    answers = materialize(R.answered_by_examples(_t(spark, base, "chat_messages"), _t(spark, base, "data_agents")))
+    _t(spark, base, table).createOrReplaceTempView(table)
+    ran, results = [], [spark.createDataFrame([], R.STATEMENT_CELLS)]
+    for row in answers.select("sql_query").distinct().orderBy("sql_query").collect():
+        try:
+            results.append(materialize(R.statement_cells(_query(spark, row.sql_query), row.sql_query)))
+            ran.append((row.sql_query,))
+        except PySparkException as exc:
+            log.warning("a verified statement can't be run: %s", exc)
+    return R.compare_results(answers, reduce(DataFrame.unionByName, results), spark.createDataFrame(ran, "sql_query string"))
+
+
 VERIFIED_QUERY_CATALOG_SQL = r"""
 WITH e AS (
   SELECT name AS agent, (u.i - 1)::INTEGER AS example_index,
