@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from canopy.llm.chat_format import conversation_digests, escape, unescape
 from canopy.llm.language_id import identify_languages, train
-from canopy.llm.page_template import extract_main_text
+from canopy.llm.page_template import _Page, extract_main_text
 from canopy.llm.sequence_packing import best_two_fit, pack_documents
 from canopy.llm.token_files import TokenFile, read_token_files, write_token_files
 from canopy.llm.tokens import WordEncoder, tokenizer_definition
@@ -163,3 +164,38 @@ def test_class_names_do_not_cost_a_page_its_article(spark):
     docs = spark.createDataFrame([(i, f"http://a/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in extract_main_text(docs, ["page_id"]).collect()}
     assert got == {0: "Text.", 1: "Text.\n\nMore.", 2: "Text.", 3: "Text."}
+
+
+STORY = "The old mill by the river was sold in spring, and its wheel turns again after forty years. "
+
+
+def _texts(spark, pages):
+    docs = spark.createDataFrame([(i, "http://a/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(docs, ["page_id"]).orderBy("page_id").collect()]
+
+
+def test_the_story_is_found_beside_teasers_and_under_doubtful_names(spark):
+    # Pages made up for the test.
+    story = STORY.strip()
+    pages = [
+        f"<div><p>{story}</p></div><article><a href=/b>Next: bread</a></article>",
+        f'<article><div class="banner"><h1>The mill</h1></div><p>{story}</p><section class="social"><p>It changed the village.</p></section>'
+        '<div class="share"><a href=/f>Post it</a> | <a href=/m>Mail it</a></div><div class="social-ad"><p>Buy flour.</p></div></article>',
+        f"<article><p>{story[:20]}<button>Copy</button><script>f()</script>{story[20:]}</p></article>",
+    ]
+    assert _texts(spark, pages) == [story, f"The mill\n\n{story}\n\nIt changed the village.", story]
+
+
+def test_notices_of_all_pages_are_the_templates_even_inside_the_article(spark):
+    page = "<main><div><p>This site stores data on your device.</p></div><h1>Day {i}</h1><p>{story}{i}</p></main>"
+    pages = [page.format(i=i, story=STORY) for i in range(10)]
+    assert _texts(spark, pages) == [f"Day {i}\n\n{STORY}{i}" for i in range(10)]
+    versions = [f"<article><p>{STORY}</p></article><!-- {i} -->" for i in range(10)]
+    assert _texts(spark, versions) == [STORY.strip()] * 10
+
+
+@pytest.mark.parametrize("tag", ["div class=ad", "blockquote", "b", "article", "x-y"])
+def test_deeply_nested_pages_take_linear_time(tag):
+    begin = time.process_time()
+    _Page(f"<{tag}>a</i>" * 20_000)
+    assert time.process_time() - begin < 5
