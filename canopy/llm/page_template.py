@@ -19,11 +19,13 @@ The slots that hold the most text, in the article or outside of it, are the main
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,8 @@ LEAST_PAGES = 3
 LEAST_PAGES_INSIDE = 8
 #: Parts that a host's pages are dealt into.
 HOST_PARTS = 64
+#: Tokens that a task hands on at a time.
+TOKENS_TOGETHER = 50_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style noscript template svg math iframe object canvas head select textarea button".split())
@@ -146,6 +150,9 @@ class _Page(HTMLParser):
             if text := _SPACE.sub(" ", "".join(p.text for p in kept)).strip():
                 self.blocks.append((kept[0].path, kept[0].in_article, text))
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # Line numbers are not needed.
+
     def _end_block(self) -> None:
         if self._pieces:
             self._read.append(self._pieces)
@@ -160,7 +167,8 @@ class _Page(HTMLParser):
     def _close_down_to(self, k: int) -> None:
         if any(e.tag not in SAME_BLOCK for e in self._open[k:]):
             self._end_block()
-        self._count.subtract(e.tag for e in self._open[k:])
+        for e in self._open[k:]:
+            self._count[e.tag] -= 1
         del self._open[k:]
 
     def _end_implied(self, tag: str) -> None:
@@ -230,22 +238,30 @@ def _text_token(path: int, text: str) -> int:
 def page_tokens(pages: DataFrame, html: str) -> DataFrame:
     """``host, token, is_text, page, n`` for every element path and every text of every page, and for the page itself."""
     schema = "host string, token long, is_text boolean, page long, n long"
-    names = ["host", "token", "is_text", "page", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for host, page, content in zip(*(c.to_pylist() for c in batch.columns)):
-                parsed = _Page(content or "")
-                if not parsed.blocks:
+            of, token, is_text, n = array("q"), array("q"), array("b"), array("q")
+
+            def found() -> pa.RecordBatch:
+                row = pa.array(np.frombuffer(of, np.int64))
+                columns = [batch.column(0).take(row), np.frombuffer(token, np.int64), np.frombuffer(is_text, np.bool_), batch.column(1).take(row), np.frombuffer(n, np.int64)]
+                return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["host", "token", "is_text", "page", "n"])
+
+            for k, content in enumerate(batch.column(2).to_pylist()):
+                page = _Page(content or "")
+                if not page.blocks:
                     continue
-                texts = Counter(_text_token(path, text) for path, _, text in parsed.blocks)
-                tokens = [_WHOLE_PAGE, *parsed.tokens, *texts]
-                n = len(tokens)
-                is_text = [False] * (n - len(texts)) + [True] * len(texts)
-                counts = [1, *parsed.tokens.values(), *texts.values()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([host] * n, pa.string()), pa.array(tokens, pa.int64()), pa.array(is_text), pa.array([page] * n, pa.int64()), pa.array(counts, pa.int64())], names=names
-                )
+                texts = Counter(_text_token(path, text) for path, _, text in page.blocks)
+                for tokens, texts_only in (({_WHOLE_PAGE: 1}, 0), (page.tokens, 0), (texts, 1)):
+                    token.extend(tokens)
+                    n.extend(tokens.values())
+                    is_text.extend([texts_only] * len(tokens))
+                of.extend([k] * (len(token) - len(of)))
+                if len(token) >= TOKENS_TOGETHER:
+                    yield found()
+                    of, token, is_text, n = array("q"), array("q"), array("b"), array("q")
+            yield found()
 
     return pages.select("host", F.xxhash64(html).alias("page"), html).mapInArrow(run, schema)
 
