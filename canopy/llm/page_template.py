@@ -6,7 +6,7 @@ with others: tokens whose occurrence vectors over the host's pages are equal for
 equivalence class, and a class with several tokens that is found on enough pages is a part
 of the template. Classes are nested by where they occur: the outermost one holds what is on
 every page of the host, the others what some kinds of pages share. Occurrence vectors are
-compared by a sum of hashes over pages, so a host of any size is aggregated like any other
+compared by a combined hash over pages, so a host of any size is aggregated like any other
 group, without gathering its pages.
 
 What the template's texts leave free are its slots. Outside an article, texts of any class
@@ -275,7 +275,7 @@ def template_texts(tokens: DataFrame) -> DataFrame:
     vectors = (
         tokens.distinct()
         .groupBy("host", "token", "is_text")
-        .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"))
+        .agg(F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
         .where(F.col("pages") >= LEAST_PAGES)
     )
     classes = (
